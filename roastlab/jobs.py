@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roastlab.operators import funnel, marts, reports
+from roastlab.operators import audits, derive, funnel, marts, quality, reports, rollups
 from roastlab.plans.models import ShopModels
 
 
@@ -156,3 +156,120 @@ def report_inventory_risk(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_marketing_roi(spark: SparkSession, source_dir: str) -> DataFrame:
     """Marketing return card."""
     return reports.report_marketing_roi(_models(spark, source_dir).marketing_roi)
+
+
+# Roll-ups.
+def monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily KPIs rolled up to months."""
+    m = _models(spark, source_dir)
+    return rollups.monthly_kpis(m.daily_kpis, m.fct_orders)
+
+
+def customer_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, orders and revenue per lifecycle segment."""
+    return rollups.customer_segment_summary(_models(spark, source_dir).dim_customers)
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed-revenue sums across the marts, for cross-checking."""
+    m = _models(spark, source_dir)
+    return rollups.revenue_reconciliation(
+        m.fct_orders, m.dim_customers, m.daily_kpis, m.customer_cohorts, m.order_totals,
+        m.stage_customers, m.product_performance,
+    )
+
+
+# Derived tables.
+def calendar_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product x snapshot-day grid with a has-snapshot flag."""
+    m = _models(spark, source_dir)
+    return derive.calendar_grid(m.stage_products, m.stage_inventory_snapshots)
+
+
+def customer_base_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Signed-up customers by each day of the order period."""
+    m = _models(spark, source_dir)
+    return derive.customer_base_by_day(m.stage_customers, m.stage_orders)
+
+
+def sales_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All-status units and whole-unit daily velocity per product."""
+    m = _models(spark, source_dir)
+    return derive.sales_velocity(m.stage_products, m.order_line_items)
+
+
+def order_event_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected storefront events of each order."""
+    m = _models(spark, source_dir)
+    return derive.order_event_timeline(m.fct_orders, m.order_line_items)
+
+
+# Data checks.
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of the declared not-null columns."""
+    return quality.check_not_null(_models(spark, source_dir))
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated values of the declared keys."""
+    return quality.check_unique(_models(spark, source_dir))
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label values outside their accepted lists."""
+    return quality.check_accepted_values(_models(spark, source_dir))
+
+
+def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child values without a parent, for the declared references."""
+    return quality.check_relationships(_models(spark, source_dir))
+
+
+def check_order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with impossible revenue figures."""
+    return quality.check_order_revenue(_models(spark, source_dir).fct_orders)
+
+
+def check_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days with impossible KPI values."""
+    return quality.check_daily_kpis(_models(spark, source_dir).daily_kpis)
+
+
+def check_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with negative stock, sales or cover."""
+    return quality.check_inventory(_models(spark, source_dir).inventory_risk)
+
+
+def check_marketing_roi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend rows with negative figures."""
+    return quality.check_marketing_roi(_models(spark, source_dir).marketing_roi)
+
+
+def check_raw_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw values that staging's strict conversions would reject."""
+    return audits.check_raw_types(_models(spark, source_dir).raw)
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure count of each of the 54 declared checks."""
+    return quality.quality_report_for(_models(spark, source_dir))
+
+
+def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The failing checks; ``roastlab.operators.quality.enforce`` raises on them."""
+    return quality.failed_checks(quality.quality_report_for(_models(spark, source_dir)))
+
+
+# Audits.
+def raw_repeat_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated rows and ids per raw table."""
+    return audits.raw_repeat_audit(_models(spark, source_dir).raw)
+
+
+def dropped_rows_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows lost through inner joins, by reason."""
+    m = _models(spark, source_dir)
+    return audits.dropped_rows_audit(
+        m.stage_order_items, m.stage_orders, m.stage_products, m.stage_customers,
+        m.stage_inventory_snapshots, m.stage_web_events, m.order_totals,
+    )

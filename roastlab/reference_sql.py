@@ -52,4 +52,10 @@ def reference_sql(name: str) -> str:
 
     visit(name, ())
     ctes = [f"{n} AS (\n{bodies[n]}\n)" for n in order[:-1]]
-    return (("WITH " + ",\n".join(ctes) + "\n") if ctes else "") + bodies[name]
+    body = bodies[name]
+    code = re.sub(r"^(\s*--[^\n]*\n)*", "", body)
+    if not ctes:
+        return body
+    if re.match(r"(?i)with\s", code):
+        return "WITH " + ",\n".join(ctes) + ",\n" + code[4:].lstrip()
+    return "WITH " + ",\n".join(ctes) + "\n" + body
