@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roastlab.operators import audits, derive, funnel, marts, quality, reports, rollups
+from roastlab.operators import approx, audits, derive, funnel, marts, quality, reports, rollups
 from roastlab.plans.models import ShopModels
 
 
@@ -273,3 +273,19 @@ def dropped_rows_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         m.stage_order_items, m.stage_orders, m.stage_products, m.stage_customers,
         m.stage_inventory_snapshots, m.stage_web_events, m.order_totals,
     )
+
+
+# Approximate counts.
+def approx_daily_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct sessions per day."""
+    return approx.approx_daily_sessions(_models(spark, source_dir).stage_web_events)
+
+
+def approx_product_view_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated product-view sessions per product."""
+    return approx.approx_product_view_sessions(_models(spark, source_dir).stage_web_events)
+
+
+def approx_top_viewed_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate twenty most-viewed products."""
+    return approx.approx_top_viewed_products(_models(spark, source_dir).stage_web_events)
