@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roastlab.operators import approx, audits, derive, funnel, marts, quality, reports, rollups
-from roastlab.plans.models import ShopModels
+from roastlab.plans import export, refresh
+from roastlab.plans.models import MART_NAMES, ShopModels
+from roastlab.session import new_work_dir
+from roastlab.sources.store import Warehouse
 
 
 def _models(spark: SparkSession, source_dir: str) -> ShopModels:
@@ -289,3 +292,28 @@ def approx_product_view_sessions(spark: SparkSession, source_dir: str) -> DataFr
 def approx_top_viewed_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate twenty most-viewed products."""
     return approx.approx_top_viewed_products(_models(spark, source_dir).stage_web_events)
+
+
+# Loads, builds and exports. These write below the shared folder named by
+# spark.checkpoint.dir, in a fresh folder per call.
+def load_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the seven sources into a raw layer; (table_name, rows)."""
+    warehouse = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    return refresh.load_raw_sources(spark, source_dir, warehouse)
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load, build and check every model; (layer, model, status, rows)."""
+    return refresh.refresh_warehouse(spark, source_dir, new_work_dir(spark, "warehouse")).to_frame(spark)
+
+
+def build_and_test_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and check every model from the raw tables as they stand."""
+    return refresh.build_and_test_models(spark, source_dir, new_work_dir(spark, "warehouse")).to_frame(spark)
+
+
+def export_marts_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the eight marts as CSV; (mart, rows)."""
+    m = _models(spark, source_dir)
+    marts = {name: m[name] for name in MART_NAMES}
+    return export.export_marts_csv(spark, marts, new_work_dir(spark, "export"))
