@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from roastlab.operators import approx, audits, derive, funnel, marts, quality, reports, rollups
 from roastlab.plans import export, refresh
 from roastlab.plans.models import MART_NAMES, ShopModels
+
+# Models stored before the declared checks run: the shared upstream ones that
+# several marts and checks read. The marts are cheap aggregates over them and
+# the staging models cheap views over the raw tables, so both stay unstored.
+CHECKED_MODELS = ["order_line_items", "order_totals", "fct_orders"]
 from roastlab.session import new_work_dir
 from roastlab.sources.store import Warehouse
 
@@ -253,14 +258,20 @@ def check_raw_types(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.check_raw_types(_models(spark, source_dir).raw)
 
 
+def _checked_models(spark: SparkSession, source_dir: str) -> ShopModels:
+    """All models, with the non-staging ones checkpointed so each of the 54
+    checks scans stored rows instead of rebuilding its model."""
+    return _models(spark, source_dir).materialize(CHECKED_MODELS, new_work_dir(spark, "checked-models"))
+
+
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failure count of each of the 54 declared checks."""
-    return quality.quality_report_for(_models(spark, source_dir))
+    return quality.quality_report_for(_checked_models(spark, source_dir))
 
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The failing checks; ``roastlab.operators.quality.enforce`` raises on them."""
-    return quality.failed_checks(quality.quality_report_for(_models(spark, source_dir)))
+    return quality.failed_checks(quality.quality_report_for(_checked_models(spark, source_dir)))
 
 
 # Audits.

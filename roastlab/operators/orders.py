@@ -10,29 +10,23 @@ from roastlab.functions import floor_zero
 from roastlab.schemas import COMPLETED, MONEY
 
 
-def order_line_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Price and cost every order line with its order's and product's attributes.
+def priced_lines(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Staged lines (exact repeats once) with catalogue attributes and money
+    measures; lines of unknown products are dropped.
 
-    Inputs are the staged lines, orders and products; exact repeated rows
-    count once. Lines whose order or product is unknown are dropped by the
-    inner joins. Cost comes from the catalogue, price from the line, and all
-    statuses are kept. The catalogue side is small, so adaptive execution
-    broadcasts it once its measured size is under the broadcast threshold and
-    falls back to a sort-merge join otherwise.
+    The catalogue is small, so adaptive execution broadcasts it once its
+    measured size is under the broadcast threshold and falls back to a
+    sort-merge join otherwise.
     """
-    lines = items.distinct()
-    heads = orders.distinct().select("order_id", "customer_id", "order_ts", "order_date", "status")
     catalogue = products.distinct().select(
         "product_id", "sku", "product_name", "category", "origin_country", "roast_level", "cogs"
     )
-    joined = lines.join(heads, "order_id").join(catalogue, "product_id")
     gross = (F.col("quantity") * F.col("unit_price")).cast(MONEY)
     net = floor_zero(gross - F.col("item_discount")).cast(MONEY)
     item_cogs = (F.col("quantity") * F.col("cogs")).cast(MONEY)
-    return joined.select(
-        "order_item_id", "order_id", "customer_id", "order_ts", "order_date", "status",
-        "product_id", "sku", "product_name", "category", "origin_country", "roast_level",
-        "quantity", "unit_price", "item_discount", "cogs",
+    return items.distinct().join(catalogue, "product_id").select(
+        "order_item_id", "order_id", "product_id", "sku", "product_name", "category", "origin_country",
+        "roast_level", "quantity", "unit_price", "item_discount", "cogs",
         gross.alias("gross_item_amount"),
         net.alias("net_item_amount"),
         item_cogs.alias("item_cogs"),
@@ -40,11 +34,31 @@ def order_line_items(items: DataFrame, orders: DataFrame, products: DataFrame) -
     )
 
 
+def order_line_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Price and cost every order line with its order's and product's attributes.
+
+    Inputs are the staged lines, orders and products; exact repeated rows
+    count once. Lines whose order or product is unknown are dropped by the
+    inner joins. Cost comes from the catalogue, price from the line, and all
+    statuses are kept.
+    """
+    heads = orders.distinct().select("order_id", "customer_id", "order_ts", "order_date", "status")
+    return priced_lines(items, products).join(heads, "order_id").select(
+        "order_item_id", "order_id", "customer_id", "order_ts", "order_date", "status",
+        "product_id", "sku", "product_name", "category", "origin_country", "roast_level",
+        "quantity", "unit_price", "item_discount", "cogs",
+        "gross_item_amount", "net_item_amount", "item_cogs", "item_margin",
+    )
+
+
 def order_totals(line_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Roll priced lines up to one row per order and apply the order's voucher.
 
-    Lines are summed per order before the join (a partial, map-side
-    aggregate), so the join sees one row per order. Orders without lines
+    ``line_items`` is ``order_line_items`` or, equally, ``priced_lines``:
+    only the order id and line measures are used, and lines of unknown
+    orders fall out at the join with the headers. Lines are summed per order
+    before that join (a partial, map-side aggregate), so only per-order sums
+    are shuffled and the join sees one row per order. Orders without lines
     vanish. Net revenue is floored at zero after the voucher; shipping is
     carried but never counted.
     """

@@ -79,76 +79,81 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-# Generic checks.
-def not_null_counts(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
-    """(model, column_name, null_rows) for each column, from one pass over ``df``."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    return counts.unpivot([], columns, "column_name", "null_rows").select(
-        F.lit(model).alias("model"), "column_name", F.col("null_rows").cast("long").alias("null_rows")
-    )
+# Declared checks over a set of models. Each kind of check is one aggregation
+# over the union of its columns, tagged with model and column name, so a
+# report costs a handful of shuffles however many checks it holds.
+def _tagged(models: Models, pairs: list[tuple[str, str]], keep=None) -> DataFrame:
+    """(model, column_name, value) rows, value as text, for each (model, column)."""
+    frames = []
+    for m, c in pairs:
+        df = models[m] if keep is None else models[m].where(keep(m, c))
+        frames.append(df.select(F.lit(m).alias("model"), F.lit(c).alias("column_name"),
+                                F.col(c).cast("string").alias("value")))
+    return _union(frames)
+
+
+def check_not_null(models: Models, pairs: list[tuple[str, str]] | None = None) -> DataFrame:
+    """NULL counts of the declared not-null columns (all 22 by default)."""
+    pairs = NOT_NULL_COLUMNS if pairs is None else pairs
+    by_model: dict[str, list[str]] = {}
+    for m, c in pairs:
+        by_model.setdefault(m, []).append(c)
+    flags = _union([
+        models[m].select(F.lit(m).alias("model"), F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).isNull().alias("is_null")) for c in cols
+        ])).alias("f"))
+        for m, cols in by_model.items()
+    ])
+    counts = flags.groupBy("model", F.col("f.column_name").alias("column_name")).agg(
+        F.count_if("f.is_null").alias("null_rows"))
+    declared = _declared(models, pairs)
+    return declared.join(counts, ["model", "column_name"], "left").select(
+        "model", "column_name", F.coalesce("null_rows", F.lit(0)).cast("long").alias("null_rows"))
 
 
-def duplicate_keys(df: DataFrame, model: str, column: str) -> DataFrame:
-    """Non-NULL values of ``column`` held by two or more rows, with their row counts."""
+def check_unique(models: Models, pairs: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Values of the declared keys (all 13 by default) held by two or more rows."""
+    pairs = KEY_COLUMNS if pairs is None else pairs
     return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).cast("string").alias("key_value"))
+        _tagged(models, pairs, lambda m, c: F.col(c).isNotNull())
+        .groupBy("model", "column_name", F.col("value").alias("key_value"))
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") >= 2)
-        .select(F.lit(model).alias("model"), F.lit(column).alias("column_name"), "key_value", "occurrences")
     )
 
 
-def unaccepted_values(df: DataFrame, model: str, column: str, accepted: list[str]) -> DataFrame:
-    """Non-NULL values of ``column`` outside ``accepted`` (compared exactly), with row counts."""
-    c = F.col(column)
-    return (
-        df.where(c.isNotNull() & ~c.isin(accepted))
-        .groupBy(c.alias("value"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(model).alias("model"), F.lit(column).alias("column_name"), "value", "rows")
-    )
+def check_accepted_values(models: Models, checks: list[tuple[str, str, list[str]]] | None = None) -> DataFrame:
+    """Label values outside the declared lists (all 10 by default), with row counts."""
+    checks = ACCEPTED_VALUES if checks is None else checks
+    lists = {(m, c): vals for m, c, vals in checks}
+    bad = _tagged(models, list(lists), lambda m, c: F.col(c).isNotNull() & ~F.col(c).isin(lists[(m, c)]))
+    return bad.groupBy("model", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def orphan_keys(child: DataFrame, model: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Non-NULL child values matching no parent value, with child row counts.
+def check_relationships(models: Models, refs: list[tuple[str, str, str, str]] | None = None) -> DataFrame:
+    """Child values matching no parent value, for the declared references
+    (all 5 by default), with child row counts.
 
-    The child side is counted per value first (map-side combined), so a hot
-    key reaches the anti-join as one row.
+    Child values are counted first (map-side combined, so a hot key reaches
+    the anti-join as one row), then anti-joined with the parents' distinct
+    values on (model, column_name, value).
     """
-    counts = (
-        child.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("orphan_value"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    keys = parent.select(F.col(parent_column).alias("orphan_value")).distinct()
-    return counts.join(keys, "orphan_value", "left_anti").select(
-        F.lit(model).alias("model"), F.lit(column).alias("column_name"), "orphan_value", "rows"
-    )
+    refs = RELATIONSHIPS if refs is None else refs
+    children = _tagged(models, [(m, c) for m, c, _, _ in refs], lambda m, c: F.col(c).isNotNull())
+    counts = children.groupBy("model", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    parents = _union([
+        models[p].select(F.lit(m).alias("model"), F.lit(c).alias("column_name"),
+                         F.col(pc).cast("string").alias("value"))
+        for m, c, p, pc in refs
+    ]).distinct()
+    return counts.join(parents, ["model", "column_name", "value"], "left_anti").select(
+        "model", "column_name", F.col("value").alias("orphan_value"), "rows")
 
 
-# Declared checks over a set of models.
-def check_not_null(models: Models) -> DataFrame:
-    """NULL counts of the 22 declared not-null columns."""
-    by_model: dict[str, list[str]] = {}
-    for m, c in NOT_NULL_COLUMNS:
-        by_model.setdefault(m, []).append(c)
-    return _union([not_null_counts(models[m], m, cols) for m, cols in by_model.items()])
-
-
-def check_unique(models: Models) -> DataFrame:
-    """Repeated values of the 13 declared keys."""
-    return _union([duplicate_keys(models[m], m, c) for m, c in KEY_COLUMNS])
-
-
-def check_accepted_values(models: Models) -> DataFrame:
-    """Label values outside the 10 declared lists."""
-    return _union([unaccepted_values(models[m], m, c, vals) for m, c, vals in ACCEPTED_VALUES])
-
-
-def check_relationships(models: Models) -> DataFrame:
-    """Orphan values of the 5 declared references."""
-    return _union([orphan_keys(models[m], m, c, models[p], pc) for m, c, p, pc in RELATIONSHIPS])
+def _declared(models: Models, pairs: list[tuple[str, str]]) -> DataFrame:
+    """A small table of the declared (model, column_name) pairs being checked."""
+    spark = models[pairs[0][0]].sparkSession
+    return spark.createDataFrame(list(pairs), "model string, column_name string")
 
 
 def _any_true(preds: list[Column]) -> Column:
@@ -209,15 +214,15 @@ ROW_CHECKS = [
 
 @dataclass(frozen=True)
 class Check:
-    """One declared check: the model it tests, its kind, its column (if any),
-    and a function from the models to its failure count as a one-row DataFrame."""
+    """One declared check: the model it tests, its kind and its column (if any)."""
 
     model: str
     check_name: str
     column_name: str | None
 
     def reads(self) -> set[str]:
-        for m, c, p, pc in RELATIONSHIPS:
+        """The models the check needs."""
+        for m, c, p, _ in RELATIONSHIPS:
             if self.check_name == "relationships" and (m, c) == (self.model, self.column_name):
                 return {m, p}
         return {self.model}
@@ -233,60 +238,51 @@ def declared_checks() -> list[Check]:
     return out
 
 
-def _report_rows(frame: DataFrame, check_name: str, failures: Column) -> DataFrame:
-    return frame.select(
-        "model", F.lit(check_name).alias("check_name"), F.col("column_name").cast("string"),
-        failures.cast("long").alias("failures"),
-    )
+def _failures_per_check(found: DataFrame, declared: DataFrame, check_name: str) -> DataFrame:
+    per = found.groupBy("model", "column_name").agg(F.count(F.lit(1)).alias("failures"))
+    return declared.join(per, ["model", "column_name"], "left").select(
+        "model", F.lit(check_name).alias("check_name"), "column_name",
+        F.coalesce("failures", F.lit(0)).cast("long").alias("failures"))
 
 
 def quality_report_for(models: Models, checks: list[Check] | None = None) -> DataFrame:
-    """Failure count and pass flag of each declared check.
+    """Failure count and pass flag of each declared check (all 54 by default).
 
     failures: NULL rows (not_null), values held by two or more rows
     (unique), distinct bad values (accepted_values), returned rows
     (relationships and the four row checks).
     """
-    wanted = checks or declared_checks()
-    kinds = {c.check_name for c in wanted}
+    wanted = declared_checks() if checks is None else checks
+
+    def of(kind: str) -> list[tuple[str, str]]:
+        return [(c.model, c.column_name) for c in wanted if c.check_name == kind]
+
     parts: list[DataFrame] = []
-    if "not_null" in kinds:
-        by_model: dict[str, list[str]] = {}
-        for c in wanted:
-            if c.check_name == "not_null":
-                by_model.setdefault(c.model, []).append(c.column_name)
-        nn = _union([not_null_counts(models[m], m, cs) for m, cs in by_model.items()])
-        parts.append(_report_rows(nn, "not_null", F.col("null_rows")))
-    if "unique" in kinds:
-        for c in [c for c in wanted if c.check_name == "unique"]:
-            dup = duplicate_keys(models[c.model], c.model, c.column_name)
-            parts.append(dup.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(c.model).alias("model"), F.lit("unique").alias("check_name"),
-                F.lit(c.column_name).alias("column_name"), F.col("failures").cast("long"),
-            ))
-    if "accepted_values" in kinds:
-        for c in [c for c in wanted if c.check_name == "accepted_values"]:
-            vals = next(v for m, col, v in ACCEPTED_VALUES if (m, col) == (c.model, c.column_name))
-            bad = unaccepted_values(models[c.model], c.model, c.column_name, vals)
-            parts.append(bad.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(c.model).alias("model"), F.lit("accepted_values").alias("check_name"),
-                F.lit(c.column_name).alias("column_name"), F.col("failures").cast("long"),
-            ))
-    if "relationships" in kinds:
-        for c in [c for c in wanted if c.check_name == "relationships"]:
-            _, _, p, pc = next(r for r in RELATIONSHIPS if (r[0], r[1]) == (c.model, c.column_name))
-            orphans = orphan_keys(models[c.model], c.model, c.column_name, models[p], pc)
-            parts.append(orphans.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(c.model).alias("model"), F.lit("relationships").alias("check_name"),
-                F.lit(c.column_name).alias("column_name"), F.col("failures").cast("long"),
-            ))
-    row_checks = {(c.model, c.check_name) for c in wanted}
-    for model, name, fn in ROW_CHECKS:
-        if (model, name) in row_checks:
-            parts.append(fn(models[model]).agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(model).alias("model"), F.lit(name).alias("check_name"),
-                F.lit(None).cast("string").alias("column_name"), F.col("failures").cast("long"),
-            ))
+    if of("not_null"):
+        parts.append(check_not_null(models, of("not_null")).select(
+            "model", F.lit("not_null").alias("check_name"), "column_name",
+            F.col("null_rows").alias("failures")))
+    if of("unique"):
+        declared = _declared(models, of("unique"))
+        parts.append(_failures_per_check(check_unique(models, of("unique")), declared, "unique"))
+    if of("accepted_values"):
+        picked = [a for a in ACCEPTED_VALUES if (a[0], a[1]) in set(of("accepted_values"))]
+        declared = _declared(models, of("accepted_values"))
+        parts.append(_failures_per_check(check_accepted_values(models, picked), declared, "accepted_values"))
+    if of("relationships"):
+        picked = [r for r in RELATIONSHIPS if (r[0], r[1]) in set(of("relationships"))]
+        declared = _declared(models, of("relationships"))
+        parts.append(_failures_per_check(check_relationships(models, picked), declared, "relationships"))
+    row_checks = [(m, name, fn) for m, name, fn in ROW_CHECKS if (m, None) in set(of(name))]
+    if row_checks:
+        flagged = _union([fn(models[m]).select(F.lit(m).alias("model"), F.lit(name).alias("check_name"))
+                          for m, name, fn in row_checks])
+        per = flagged.groupBy("model", "check_name").agg(F.count(F.lit(1)).alias("failures"))
+        declared = models[row_checks[0][0]].sparkSession.createDataFrame(
+            [(m, name) for m, name, _ in row_checks], "model string, check_name string")
+        parts.append(declared.join(per, ["model", "check_name"], "left").select(
+            "model", "check_name", F.lit(None).cast("string").alias("column_name"),
+            F.coalesce("failures", F.lit(0)).cast("long").alias("failures")))
     report = _union(parts)
     return report.select("model", "check_name", "column_name", "failures",
                          (F.col("failures") == 0).alias("passed"))

@@ -75,10 +75,28 @@ class ShopModels:
         if name in self.raw:
             return self.raw[name]
         if name not in self._built:
-            spec = SPEC_BY_NAME[name]
-            self._built[name] = spec.build(*[self[r] for r in spec.reads])
+            if name == "order_totals":
+                # Order totals only need line measures: summing priced lines
+                # per order before the header join shuffles per-order sums
+                # instead of every line.
+                lines = orders.priced_lines(self["stage_order_items"], self["stage_products"])
+                self._built[name] = orders.order_totals(lines, self["stage_orders"])
+            else:
+                spec = SPEC_BY_NAME[name]
+                self._built[name] = spec.build(*[self[r] for r in spec.reads])
         return self._built[name]
 
+    def materialize(self, names: list[str], work_dir: str) -> "ShopModels":
+        """Store the named models as Parquet tables below ``work_dir`` (a shared
+        folder) and continue from the stored rows, so later queries read them
+        instead of recomputing them; returns ``self``. Upstream models should
+        come first in ``names``."""
+        for n in names:
+            path = f"{work_dir.rstrip('/')}/{n}"
+            self[n].write.mode("overwrite").parquet(path)
+            self._built[n] = self[n].sparkSession.read.parquet(path)
+        return self
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SPEC_BY_NAME:
             raise AttributeError(name)
