@@ -180,7 +180,7 @@ def customer_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completed-revenue sums across the marts, for cross-checking."""
-    m = _models(spark, source_dir)
+    m = _models(spark, source_dir).materialize(CHECKED_MODELS, new_work_dir(spark, "reconciled-models"))
     return rollups.revenue_reconciliation(
         m.fct_orders, m.dim_customers, m.daily_kpis, m.customer_cohorts, m.order_totals,
         m.stage_customers, m.product_performance,

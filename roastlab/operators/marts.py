@@ -215,11 +215,16 @@ def inventory_risk(snapshots: DataFrame, line_items: DataFrame, products: DataFr
     """
     latest = latest_stock_per_product(snapshots)
     catalogue = products.distinct().select("product_id", "sku", "product_name", "category")
-    last_day = line_items.agg(F.max("order_date")).scalar()
+    # One small (product, day) table of completed units, holding every order
+    # date of any status; both the window end and the trailing sums read it.
+    daily = line_items.groupBy("product_id", "order_date").agg(
+        F.sum(F.when(_completed(), F.col("quantity"))).alias("_day_units")
+    )
+    last_day = daily.agg(F.max("order_date")).scalar()
     recent = (
-        line_items.where(_completed() & (F.col("order_date") >= F.date_sub(last_day, trailing_days)))
+        daily.where(F.col("order_date") >= F.date_sub(last_day, trailing_days))
         .groupBy("product_id")
-        .agg(F.sum("quantity").alias("_units"))
+        .agg(F.sum("_day_units").alias("_units"))
     )
     j = latest.join(catalogue, "product_id").join(recent, "product_id", "left")
     units = F.coalesce(F.col("_units"), F.lit(0)).cast("long")

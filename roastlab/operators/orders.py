@@ -99,8 +99,12 @@ def customer_order_sequence(totals: DataFrame) -> DataFrame:
         "order_id", "customer_id", "order_ts", "order_date", "order_month", "net_revenue",
         F.date_trunc("hour", "order_ts").alias("_bucket"),
     )
-    per_bucket = done.groupBy("customer_id", "_bucket").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("order_date").alias("_first")
+    in_bucket = Window.partitionBy("customer_id", "_bucket").orderBy("order_ts", "order_id")
+    ranked = done.withColumn("_rn", F.row_number().over(in_bucket))
+    # Per-bucket counts come from the ranked rows, which are already clustered
+    # by (customer, bucket): no further shuffle of the orders.
+    per_bucket = ranked.groupBy("customer_id", "_bucket").agg(
+        F.max("_rn").alias("_n"), F.min("order_date").alias("_first")
     )
     by_customer = Window.partitionBy("customer_id")
     running = by_customer.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -109,8 +113,6 @@ def customer_order_sequence(totals: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
         F.min("_first").over(by_customer).alias("first_order_date"),
     )
-    in_bucket = Window.partitionBy("customer_id", "_bucket").orderBy("order_ts", "order_id")
-    ranked = done.withColumn("_rn", F.row_number().over(in_bucket))
     return ranked.join(offsets, ["customer_id", "_bucket"]).select(
         "order_id", "customer_id", "order_ts", "order_date", "order_month", "net_revenue",
         (F.col("_offset") + F.col("_rn")).cast("long").alias("completed_order_number"),
