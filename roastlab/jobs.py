@@ -328,3 +328,19 @@ def export_marts_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _models(spark, source_dir)
     marts = {name: m[name] for name in MART_NAMES}
     return export.export_marts_csv(spark, marts, new_work_dir(spark, "export"))
+
+
+# Further roll-ups.
+def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily completed orders and revenue share per payment method."""
+    return rollups.payment_method_mix(_models(spark, source_dir).fct_orders)
+
+
+def province_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly completed sales per order province and city."""
+    return rollups.province_sales(_models(spark, source_dir).fct_orders)
+
+
+def repeat_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days between consecutive completed orders, per cohort month."""
+    return rollups.repeat_purchase_gaps(_models(spark, source_dir).customer_order_sequence)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastlab.functions import ratio
-from roastlab.schemas import COMPLETED, MONEY, RATE, WIDE_MONEY
+from roastlab.schemas import COMPLETED, MONEY, RATE, RATIO_2, WIDE_MONEY
 
 
 def monthly_kpis(kpis: DataFrame, orders_fact: DataFrame) -> DataFrame:
@@ -79,3 +79,57 @@ def revenue_reconciliation(orders_fact: DataFrame, customers_dim: DataFrame, kpi
         total(performance, "gross_revenue").alias("product_gross"),
         total(performance, "net_revenue").alias("product_net"),
     )
+
+
+def payment_method_mix(orders_fact: DataFrame) -> DataFrame:
+    """Per order date and payment method: completed orders, buyers and net
+    revenue, with the method's share of that day's completed net revenue.
+    A NULL payment method is its own group. The day total is a window over
+    the few method rows of each day."""
+    per_method = orders_fact.where(F.col("status") == COMPLETED).groupBy("order_date", "payment_method").agg(
+        F.count(F.lit(1)).alias("completed_orders"),
+        F.countDistinct("customer_id").alias("purchasing_customers"),
+        F.sum("net_revenue").cast(WIDE_MONEY).alias("net_revenue"),
+    )
+    day_total = F.sum("net_revenue").over(Window.partitionBy("order_date"))
+    return per_method.select(
+        "order_date", "payment_method", "completed_orders", "purchasing_customers", "net_revenue",
+        ratio(F.col("net_revenue"), day_total, RATE).alias("revenue_share"),
+    )
+
+
+def province_sales(orders_fact: DataFrame) -> DataFrame:
+    """Per order month, province and city of the order: completed orders,
+    buyers, net revenue and gross margin."""
+    return orders_fact.where(F.col("status") == COMPLETED).groupBy("order_month", "province", "city").agg(
+        F.count(F.lit(1)).alias("completed_orders"),
+        F.countDistinct("customer_id").alias("purchasing_customers"),
+        F.sum("net_revenue").cast(WIDE_MONEY).alias("net_revenue"),
+        F.sum("gross_margin").cast(WIDE_MONEY).alias("gross_margin"),
+    )
+
+
+def repeat_purchase_gaps(sequence: DataFrame) -> DataFrame:
+    """Days between each customer's consecutive completed orders, summarised
+    per cohort month: customers with a repeat order, repeat orders, and the
+    average, shortest and longest gap in days.
+
+    Each order is paired with the same customer's previous order by an
+    equi-join on (customer, order number), which spreads a hot customer's
+    orders over many tasks instead of one window partition.
+    """
+    prev = sequence.select(
+        "customer_id",
+        (F.col("completed_order_number") + 1).alias("completed_order_number"),
+        F.col("order_date").alias("_prev_date"),
+    )
+    gaps = sequence.join(prev, ["customer_id", "completed_order_number"]).select(
+        "cohort_month", "customer_id", F.datediff("order_date", "_prev_date").alias("_gap")
+    )
+    return gaps.groupBy("cohort_month").agg(
+        F.countDistinct("customer_id").alias("repeat_customers"),
+        F.count(F.lit(1)).alias("repeat_orders"),
+        ratio(F.sum("_gap"), F.count(F.lit(1)), RATIO_2).alias("avg_days_between"),
+        F.min("_gap").alias("min_days_between"),
+        F.max("_gap").alias("max_days_between"),
+    )
