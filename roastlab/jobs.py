@@ -325,7 +325,7 @@ def build_and_test_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_marts_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the eight marts as CSV; (mart, rows)."""
-    m = _models(spark, source_dir)
+    m = _models(spark, source_dir).materialize(CHECKED_MODELS, new_work_dir(spark, "exported-models"))
     marts = {name: m[name] for name in MART_NAMES}
     return export.export_marts_csv(spark, marts, new_work_dir(spark, "export"))
 

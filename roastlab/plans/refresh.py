@@ -97,7 +97,9 @@ def build_and_test(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Wa
             result.statuses.append((spec.layer, spec.name, "skipped", None))
             continue
         df = spec.build(*[built[r] for r in spec.reads])
-        if spec.layer != "staging":
+        if spec.layer == "staging":
+            df = warehouse.publish_view(df, spec.name)
+        else:
             df = warehouse.write(df, spec.layer, spec.name)
         built[spec.name] = df
         rows = df.count()

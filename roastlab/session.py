@@ -16,6 +16,10 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Streaming dedupe state (seen product-view pairs) lives on local disk in
+    # RocksDB rather than on the JVM heap, so it can grow past memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -30,3 +30,9 @@ class Warehouse:
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
+
+    @staticmethod
+    def publish_view(df: DataFrame, name: str) -> DataFrame:
+        """Expose an unstored model to SQL under ``name`` for this session."""
+        df.createOrReplaceTempView(name)
+        return df
