@@ -182,8 +182,8 @@ def latest_stock_per_product(snapshots: DataFrame) -> DataFrame:
     with available stock.
 
     ``max_by`` is an ordinary aggregate with a map-side partial step, so the
-    newest row is found without sorting and without gathering a product's
-    snapshots in one task.
+    newest row is found without a window over each product's snapshots and
+    without gathering a product's snapshots in one task.
     """
     newest = snapshots.groupBy("product_id").agg(
         F.max_by(
