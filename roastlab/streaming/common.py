@@ -53,6 +53,14 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition
     writer.parquet(path)
 
 
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str, values: list) -> DataFrame:
+    """Only the named, existing partitions of a table partitioned by ``column``,
+    read by path so the rest of the table is never listed."""
+    root = path.rstrip("/")
+    return (spark.read.schema(schema).option("basePath", root)
+            .parquet(*[f"{root}/{column}={v}" for v in values]))
+
+
 def replace_partitions(df: DataFrame, path: str, partition: str) -> None:
     """Replace the partitions of ``path`` present in ``df`` in one commit."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

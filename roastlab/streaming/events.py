@@ -12,6 +12,7 @@ from roastlab.operators.staging import stage_web_events
 from roastlab.streaming.common import (
     distinct_values,
     ensure_table,
+    read_partitions,
     read_table,
     replace_partitions,
     run_until_caught_up,
@@ -75,10 +76,11 @@ def daily_funnel_stream(spark: SparkSession, raw_stream: DataFrame, store_dir: s
     """Keep daily session and funnel counts current as the click stream arrives.
 
     Stored state is a (event_date, session_id) table of step flags,
-    partitioned by date. Each micro-batch's flags are OR-merged into the
-    stored rows of the dates it touches, however late, and those dates'
-    counts are recomputed; both tables have just those date partitions
-    replaced. OR-merging is idempotent, so replays change nothing.
+    partitioned by date. Each micro-batch appends its flags to the dates it
+    touches, however late, reads back just those date partitions, OR-merges
+    them to one row per session and recomputes those dates' counts; both
+    tables have just those partitions replaced. OR-merging is idempotent,
+    so replays change nothing.
     """
     sd_path = f"{store_dir.rstrip('/')}/session_day"
     daily_path = f"{store_dir.rstrip('/')}/daily_funnel"
@@ -87,13 +89,15 @@ def daily_funnel_stream(spark: SparkSession, raw_stream: DataFrame, store_dir: s
     flags = list(FUNNEL_STEPS.values())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = session_step_flags(stage_web_events(batch), ["event_date"])
+        fresh = session_step_flags(stage_web_events(batch), ["event_date"]).checkpoint()
         dates = distinct_values(fresh, "event_date")
         if not dates:
             return
-        stored = read_table(spark, sd_path, SESSION_DAY_SCHEMA).where(F.col("event_date").isin(dates))
+        fresh.select(*[f.name for f in SESSION_DAY_SCHEMA]).write.mode("append").partitionBy(
+            "event_date").parquet(sd_path)
+        stored = read_partitions(spark, sd_path, SESSION_DAY_SCHEMA, "event_date", dates)
         merged = (
-            stored.unionByName(fresh.select(*[f.name for f in SESSION_DAY_SCHEMA]))
+            stored
             .groupBy("event_date", "session_id")
             .agg(*[F.bool_or(f).alias(f) for f in flags])
             .checkpoint()
