@@ -25,6 +25,13 @@ def _models(spark: SparkSession, source_dir: str) -> ShopModels:
     return ShopModels.from_dir(spark, source_dir)
 
 
+def _checked_models(spark: SparkSession, source_dir: str) -> ShopModels:
+    """All models, with the shared upstream ones stored first (below the
+    shared work folder) so the many checks and marts that read them scan
+    stored rows instead of rebuilding them."""
+    return _models(spark, source_dir).materialize(CHECKED_MODELS, new_work_dir(spark, "checked-models"))
+
+
 # Staging models.
 def stage_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed, normalised customers."""
@@ -180,7 +187,7 @@ def customer_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completed-revenue sums across the marts, for cross-checking."""
-    m = _models(spark, source_dir).materialize(CHECKED_MODELS, new_work_dir(spark, "reconciled-models"))
+    m = _checked_models(spark, source_dir)
     return rollups.revenue_reconciliation(
         m.fct_orders, m.dim_customers, m.daily_kpis, m.customer_cohorts, m.order_totals,
         m.stage_customers, m.product_performance,
@@ -258,12 +265,6 @@ def check_raw_types(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.check_raw_types(_models(spark, source_dir).raw)
 
 
-def _checked_models(spark: SparkSession, source_dir: str) -> ShopModels:
-    """All models, with the non-staging ones checkpointed so each of the 54
-    checks scans stored rows instead of rebuilding its model."""
-    return _models(spark, source_dir).materialize(CHECKED_MODELS, new_work_dir(spark, "checked-models"))
-
-
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failure count of each of the 54 declared checks."""
     return quality.quality_report_for(_checked_models(spark, source_dir))
