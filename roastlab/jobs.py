@@ -345,3 +345,9 @@ def province_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeat_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days between consecutive completed orders, per cohort month."""
     return rollups.repeat_purchase_gaps(_models(spark, source_dir).customer_order_sequence)
+
+
+def monthly_channel_acquisition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly spend per channel against newly acquired customers."""
+    m = _models(spark, source_dir)
+    return rollups.monthly_channel_acquisition(m.stage_marketing_spend, m.customer_order_sequence, m.stage_customers)

@@ -133,3 +133,30 @@ def repeat_purchase_gaps(sequence: DataFrame) -> DataFrame:
         F.min("_gap").alias("min_days_between"),
         F.max("_gap").alias("max_days_between"),
     )
+
+
+def monthly_channel_acquisition(spend: DataFrame, sequence: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per month and paid channel: spend against the customers acquired,
+    i.e. those whose first completed order falls in that month and whose
+    acquisition channel is that channel, with their first-order revenue and
+    the cost per new customer. One row per (month, channel) with spend;
+    spend exact repeats count once."""
+    monthly_spend = spend.distinct().groupBy(
+        F.trunc("spend_date", "month").alias("month"), "channel"
+    ).agg(F.sum("spend_amount").cast(WIDE_MONEY).alias("spend_amount"))
+    firsts = sequence.where(F.col("completed_order_number") == 1).join(
+        customers.distinct().select("customer_id", "acquisition_channel"), "customer_id"
+    )
+    acquired = firsts.groupBy(
+        F.col("cohort_month").alias("month"), F.col("acquisition_channel").alias("channel")
+    ).agg(
+        F.countDistinct("customer_id").alias("_new"),
+        F.sum("net_revenue").alias("_first_revenue"),
+    )
+    new = F.coalesce(F.col("_new"), F.lit(0)).cast("long")
+    return monthly_spend.join(acquired, ["month", "channel"], "left").select(
+        "month", "channel", "spend_amount",
+        new.alias("new_customers"),
+        F.coalesce(F.col("_first_revenue"), F.lit(0)).cast(WIDE_MONEY).alias("first_order_revenue"),
+        ratio(F.col("spend_amount"), new, MONEY).alias("cost_per_new_customer"),
+    )
