@@ -20,13 +20,14 @@ def read_raw_stream(spark: SparkSession, path: str, table: str, files_per_batch:
 
 
 def run_until_caught_up(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
-                        name: str | None = None) -> None:
+                        name: str | None = None, output_mode: str = "append") -> None:
     """Process everything that has arrived, in micro-batches, then stop.
 
     Resuming later from the same checkpoint continues after the last
     committed batch.
     """
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
+              .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
     query = writer.trigger(availableNow=True).start()

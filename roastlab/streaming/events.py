@@ -117,10 +117,9 @@ def daily_funnel_stream(spark: SparkSession, raw_stream: DataFrame, store_dir: s
         "event_date", "sessions", "product_view_sessions", "add_to_cart_sessions", "purchase_sessions")
 
 
-INCREMENT_SCHEMA = T.StructType([
+VIEW_COUNT_SCHEMA = T.StructType([
     T.StructField("product_id", T.StringType()),
-    T.StructField("new_sessions", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
+    T.StructField("product_view_sessions", T.LongType()),
 ])
 
 
@@ -130,25 +129,29 @@ def product_view_sessions_stream(spark: SparkSession, raw_stream: DataFrame, sto
 
     The stream keeps the (product_id, session_id) pairs it has seen in its
     state store (hash-partitioned on both columns, so the hot product spreads
-    over all state partitions) and emits each pair once. A micro-batch
-    stores its per-product count of new pairs under its batch id, replacing
-    any earlier attempt of the same batch; the per-product counts are the
-    sums of those increments and are rewritten after every batch.
+    over all state partitions) and a running count per product. Each
+    micro-batch emits the current, absolute counts of the products it
+    changed; the sink replaces those products' rows in the stored per-product
+    table. Upserting absolute values makes a replayed batch harmless.
     """
-    inc_path = f"{store_dir.rstrip('/')}/increments"
     counts_path = f"{store_dir.rstrip('/')}/product_view_sessions"
-    ensure_table(spark, inc_path, INCREMENT_SCHEMA, "batch_id")
-    pairs = product_view_events(stage_web_events(raw_stream)).select("product_id", "session_id").dropDuplicates(
-        ["product_id", "session_id"])
+    ensure_table(spark, counts_path, VIEW_COUNT_SCHEMA)
+    counts = (
+        product_view_events(stage_web_events(raw_stream))
+        .select("product_id", "session_id")
+        .dropDuplicates(["product_id", "session_id"])
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("product_view_sessions"))
+    )
+
+    def sink(changed: DataFrame, batch_id: int) -> None:
+        stored = read_table(spark, counts_path, VIEW_COUNT_SCHEMA)
+        merged = (
+            stored.join(changed.select("product_id"), "product_id", "left_anti")
+            .unionByName(changed.select("product_id", F.col("product_view_sessions").cast("long")))
+            .checkpoint()
+        )
+        merged.write.mode("overwrite").parquet(counts_path)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        inc = batch.groupBy("product_id").agg(F.count(F.lit(1)).alias("new_sessions")).withColumn(
-            "batch_id", F.lit(batch_id).cast("long"))
-        replace_partitions(inc, inc_path, "batch_id")
-        totals = read_table(spark, inc_path, INCREMENT_SCHEMA).groupBy("product_id").agg(
-            F.sum("new_sessions").cast("long").alias("product_view_sessions"))
-        totals.write.mode("overwrite").parquet(counts_path)
-
-    run_until_caught_up(pairs, sink, checkpoint, None)
-    return read_table(spark, inc_path, INCREMENT_SCHEMA).groupBy("product_id").agg(
-        F.sum("new_sessions").cast("long").alias("product_view_sessions"))
+    run_until_caught_up(counts, sink, checkpoint, None, output_mode="update")
+    return read_table(spark, counts_path, VIEW_COUNT_SCHEMA)
