@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from roastlab.operators import approx, audits, derive, funnel, marts, quality, reports, rollups
 from roastlab.plans import export, refresh
 from roastlab.plans.models import MART_NAMES, ShopModels
-
-# Models stored before the declared checks run: the shared upstream ones that
-# several marts and checks read. The marts are cheap aggregates over them and
-# the staging models cheap views over the raw tables, so both stay unstored.
-CHECKED_MODELS = ["order_line_items", "order_totals", "fct_orders"]
 from roastlab.session import new_work_dir
 from roastlab.sources.store import Warehouse
 
+# Models stored before many checks or marts run over them: the shared
+# upstream ones. The marts are cheap aggregates over them and the staging
+# models cheap views over the raw tables, so both stay unstored.
+CHECKED_MODELS = ["order_line_items", "order_totals", "fct_orders"]
+
 
 def _models(spark: SparkSession, source_dir: str) -> ShopModels:
     return ShopModels.from_dir(spark, source_dir)
