@@ -351,3 +351,8 @@ def monthly_channel_acquisition(spark: SparkSession, source_dir: str) -> DataFra
     """Monthly spend per channel against newly acquired customers."""
     m = _models(spark, source_dir)
     return rollups.monthly_channel_acquisition(m.stage_marketing_spend, m.customer_order_sequence, m.stage_customers)
+
+
+def stockout_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product and month, snapshot days with stock at or below the reorder point."""
+    return derive.stockout_days(_models(spark, source_dir).stage_inventory_snapshots)

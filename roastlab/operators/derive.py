@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roastlab.schemas import COMPLETED, VELOCITY_DAYS
+from roastlab.functions import ratio
+from roastlab.schemas import COMPLETED, RATE, VELOCITY_DAYS
 
 
 def calendar_grid(products: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -107,3 +108,24 @@ def order_event_timeline(orders_fact: DataFrame, line_items: DataFrame) -> DataF
         F.col("e.product_id").alias("product_id"),
         F.col("e.event_order_id").alias("order_id"),
     )
+
+
+def stockout_days(snapshots: DataFrame) -> DataFrame:
+    """Per product and month of the snapshot window: days with a snapshot and
+    days on which available stock (on hand minus reserved, floored at zero)
+    was at or below the reorder point, with their share. Exact repeated
+    snapshots count once; a day with several snapshots counts as short when
+    any of them was."""
+    days = snapshots.distinct().select(
+        "product_id", "snapshot_date",
+        (F.greatest(F.col("stock_on_hand") - F.col("stock_reserved"), F.lit(0)) <= F.col("reorder_point"))
+        .alias("_short"),
+    ).groupBy("product_id", "snapshot_date").agg(F.bool_or("_short").alias("_short"))
+    per_month = days.groupBy("product_id", F.trunc("snapshot_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("snapshot_days"),
+        F.count_if(F.col("_short")).alias("short_days"),
+    )
+    return per_month.select(
+        "product_id", "month", "snapshot_days", "short_days",
+        ratio("short_days", "snapshot_days", RATE).alias("short_day_share"),
+    )

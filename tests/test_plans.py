@@ -17,7 +17,7 @@ BATCH_JOBS = [
     "customer_segment_summary", "calendar_grid", "customer_base_by_day", "sales_velocity",
     "order_event_timeline", "check_unique", "check_relationships", "check_raw_types",
     "raw_repeat_audit", "dropped_rows_audit", "approx_daily_sessions", "payment_method_mix",
-    "province_sales", "repeat_purchase_gaps", "monthly_channel_acquisition",
+    "province_sales", "repeat_purchase_gaps", "monthly_channel_acquisition", "stockout_days",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
