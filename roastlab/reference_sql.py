@@ -14,7 +14,7 @@ from functools import lru_cache
 from pathlib import Path
 
 _PACKAGE = Path(__file__).resolve().parent
-_FOLDERS = ["operators", "plans", "streaming"]
+_FOLDERS = ["operators", "plans", "streaming", "sources"]
 
 
 @lru_cache(maxsize=1)
@@ -38,7 +38,15 @@ def _deps(name: str, bodies: dict[str, str]) -> list[str]:
 
 def reference_sql(name: str) -> str:
     """One self-contained statement for query ``name``."""
-    bodies = _bodies()
+    return compose_sql(_bodies()[name], name)
+
+
+def compose_sql(body: str, name: str | None = None) -> str:
+    """Make ``body`` self-contained by inlining the queries it names as a
+    ``WITH`` chain, dependencies first."""
+    bodies = dict(_bodies())
+    name = name or "_statement"
+    bodies[name] = body.strip().rstrip(";")
     order: list[str] = []
 
     def visit(n: str, stack: tuple[str, ...]) -> None:
