@@ -139,3 +139,14 @@ def test_incremental_merge_equals_full_rebuild(spark, shop):
     want = jobs.daily_kpis(spark, shop)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, want.collect()))
     assert raw["web_events"].count() == len(TABLES["web_events"])
+
+
+def test_build_status_matches_reference_sql_on_clean_data(spark, clean_shop):
+    from roastlab.reference_sql import reference_sql
+    from tests.helpers import duck, same_rows
+
+    got = [tuple(r) for r in jobs.build_and_test_models(spark, clean_shop).collect()]
+    want = duck(clean_shop).execute(reference_sql("build_and_test_models")).fetchall()
+    ok, why = same_rows(got, want)
+    assert ok, why
+    assert all(r[2] == "built" for r in got)
