@@ -356,3 +356,8 @@ def monthly_channel_acquisition(spark: SparkSession, source_dir: str) -> DataFra
 def stockout_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product and month, snapshot days with stock at or below the reorder point."""
     return derive.stockout_days(_models(spark, source_dir).stage_inventory_snapshots)
+
+
+def ordered_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions reaching each funnel step in order, per day and channel of their first page view."""
+    return funnel.ordered_funnel(_models(spark, source_dir).stage_web_events)

@@ -12,7 +12,7 @@ BATCH_JOBS = [
     "stage_web_events", "order_line_items", "order_totals", "customer_order_sequence", "fct_orders",
     "dim_customers", "dim_products", "daily_kpis", "product_performance", "customer_cohorts",
     "inventory_risk", "marketing_roi", "latest_stock_per_product", "session_day_funnel",
-    "daily_channel_funnel", "viewed_products", "report_kpi_trend", "report_top_products",
+    "daily_channel_funnel", "viewed_products", "ordered_funnel", "report_kpi_trend", "report_top_products",
     "report_cohorts", "report_inventory_risk", "report_marketing_roi", "monthly_kpis",
     "customer_segment_summary", "calendar_grid", "customer_base_by_day", "sales_velocity",
     "order_event_timeline", "check_unique", "check_relationships", "check_raw_types",
