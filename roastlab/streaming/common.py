@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -46,7 +47,7 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition
     try:
         spark.read.parquet(path).schema
         return
-    except Exception:
+    except AnalysisException:
         pass
     writer = spark.createDataFrame([], schema).write.mode("append")
     if partition:
