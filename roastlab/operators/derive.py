@@ -1,5 +1,6 @@
 """Tables derived from the shop data: product-day calendar, customer base by
-day, sales velocity and the expected event timeline of each order."""
+day, sales velocity, the expected event timeline of each order and
+stock-out days."""
 
 from __future__ import annotations
 
@@ -34,7 +35,9 @@ def customer_base_by_day(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """For each day of the order period, the number of customers signed up by then.
 
     Sign-ups are counted per day (earlier ones on the first day), then summed
-    cumulatively over the calendar, which has one row per day.
+    cumulatively over the calendar. That running sum is one window over the
+    calendar's rows, whose number is the days in the period, not a count
+    that grows with customers or orders.
     """
     bounds = orders.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
     days = bounds.select(F.explode(F.sequence("first", "last")).alias("day"))
