@@ -10,7 +10,8 @@ Layout below the store folder: ``raw/<table>`` (append-only raw rows) and
 2. finds the affected dates: dates of delivered orders and events, and dates
    of stored orders reached through delivered lines, customers or products;
 3. recomputes the KPIs of those dates over the whole store, reading only
-   the orders and events of those dates into the joins;
+   the orders and events of those dates into the joins (order lines carry
+   no date, so they are scanned and only the touched orders' lines join);
 4. replaces those dates' partitions in one dynamic-overwrite commit.
 
 Exact repeated rows count once everywhere, so applying a delivery twice
