@@ -4,8 +4,9 @@ Writing: a field holding a comma, quote or line break is quoted with inner
 quotes doubled; NULL is an unquoted empty field and the empty string is
 ``""``; white space is kept. Reading: columns are bound by position to the
 fixed all-text column list; an unquoted empty field is NULL and a quoted
-empty field is the empty string (the reader's NULL marker is set to a
-character that never occurs in text, U+0000). A row with the wrong number of
+empty field is the empty string (the reader's NULL marker is set to
+U+0000, a character not expected in text; a field holding exactly that
+character would read as NULL). A row with the wrong number of
 fields fails the read. Quoted fields may span lines, so each file is parsed
 as a whole (``multiLine``); inputs should be split into many files, which
 are read in parallel.
