@@ -168,6 +168,25 @@ def _best_path(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.nda
     return path
 
 
+def _labelled(texts: list[str | None], model: LanguageModel, penalty: float) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Main language, its share of the letters, and the spans of each text."""
+    words, n, known = _words(texts), len(texts), len(model.languages)
+    letters = np.zeros((n, known + 1))
+    text = np.repeat(np.arange(n), words.counts)
+    path = np.full(len(text), known)
+    if known and len(text):
+        path = _best_path(_word_scores(words, model), words.counts, penalty)
+        np.add.at(letters, (text, path), np.diff(np.r_[words.first, len(words.cells)]))
+    main, total = letters.argmax(1), letters.sum(1)
+    names = np.array([*model.languages, UNKNOWN], object)
+    new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(path, prepend=-1) != 0))
+    spans = pa.StructArray.from_arrays(
+        [pa.array(words.begin[new], pa.int32()), pa.array(names[path[new]], pa.string())], ["start", "lang"]
+    )
+    offsets = pa.array(np.searchsorted(text[new], np.arange(n + 1)), pa.int32())
+    return names[np.where(total > 0, main, known)], letters.max(1) / np.maximum(total, 1), pa.ListArray.from_arrays(offsets, spans)
+
+
 def identify_languages(
     docs: DataFrame,
     model: LanguageModel,
@@ -186,29 +205,9 @@ def identify_languages(
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = _words(batch.column(1).to_pylist())
-            n, known = batch.num_rows, len(model.languages)
-            letters = np.zeros((n, known + 1))
-            text = np.repeat(np.arange(n), words.counts)
-            path = np.zeros(len(text), np.intp)
-            if known and len(text):
-                path = _best_path(_word_scores(words, model), words.counts, penalty)
-                np.add.at(letters, (text, path), np.diff(np.r_[words.first, len(words.cells)]))
-            main, total = letters.argmax(1), letters.sum(1)
-            names = np.array([*model.languages, UNKNOWN], object)
-            new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(path, prepend=-1) != 0)) if known else text[:0]
-            spans = pa.StructArray.from_arrays(
-                [pa.array(words.begin[new], pa.int32()), pa.array(names[path[new]], pa.string())], ["start", "lang"]
-            )
-            offsets = np.searchsorted(text[new], np.arange(n + 1))
+            languages, scores, spans = _labelled(batch.column(1).to_pylist(), model, penalty)
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(names[np.where(total > 0, main, known)], pa.string()),
-                    pa.array(letters.max(1) / np.maximum(total, 1), pa.float64()),
-                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans),
-                ],
-                ["id", "lang_pred", "score", "spans"],
+                [batch.column(0), pa.array(languages, pa.string()), pa.array(scores), spans], ["id", "lang_pred", "score", "spans"]
             )
 
     kind = docs.schema[id_column].dataType.simpleString()
@@ -219,6 +218,23 @@ def identify_languages(
     )
 
 
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, least_score: float = 0.5, text_column: str = "text", penalty: float = SWITCH_PENALTY
+) -> DataFrame:
+    """The rows whose text has a main language: one that holds at least ``least_score`` of its letters.
+
+    Null texts and texts without letters go. The columns stay as they are.
+    """
+    place = docs.columns.index(text_column)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            languages, scores, _ = _labelled(batch.column(place).to_pylist(), model, penalty)
+            yield batch.filter(pa.array((languages != UNKNOWN) & (scores >= least_score)))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def held_out(id_column: str = "doc_id") -> Column:
     """A fixed quarter of the documents that no model is fitted on, by a checksum of the id."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % 4 == 2, F.lit(False))

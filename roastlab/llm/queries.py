@@ -8,7 +8,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastlab.llm import byte_bpe, language_id, line_dedup, packing, simhash_dedup, substring_dedup
+from roastlab.llm import (
+    byte_bpe,
+    embedding_dedup,
+    html_text,
+    language_id,
+    line_dedup,
+    packing,
+    quality_rules,
+    simhash_dedup,
+    substring_dedup,
+)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -61,3 +71,18 @@ def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: its text without runs of lines that occur earlier, and how many lines went."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs, counts=True).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def vector_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vector: its near copies of the same label, and the first vector of their group."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def judged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: quality measures, and whether the rules certified on the labels keep it."""
+    return quality_rules.apply_quality_rules(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per web page: its visible text."""
+    return html_text.extract_text(_table(spark, source_dir, "pages"))
