@@ -5,7 +5,8 @@ first finds the repeats inside its own batch of documents, then sends each
 distinct hash once, with the place where the batch first holds it, to the task
 that owns the hash's range. There the earliest place in the corpus is known,
 and all others are repeats. A passage shared by a third of the corpus thus
-costs one entry per batch, not one per document.
+costs one entry per batch, not one per document. What is found goes back in
+blocks as well, to the tasks that own the documents' ids.
 
 Hashes have 64 bits and are not compared word by word afterwards: among ``n``
 distinct windows about ``n`` squared over 2**65 pairs agree by chance.
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -27,11 +29,12 @@ from roastlab.llm.texts import by_size, document_key, rewrite_texts, utf8
 WINDOW_WORDS = 20
 # Text whose window hashes one task gathers, and text hashed at a time.
 RANGE_BYTES = 32 << 20
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-_BLOCK = "hash_range int, hashes binary, ids binary, counts binary, starts binary"
+_NO_HASHES = np.zeros(0, np.uint64)
+_BLOCK = "range int, hashes binary, ids binary, counts binary, starts binary"
 
 
 def window_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
@@ -54,11 +57,18 @@ def _from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
-def _block(hash_range: int, hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple:
+def _block_table(rows: list[tuple]) -> pa.Table:
+    columns = list(zip(*rows, strict=True)) or [()] * 5
+    kinds = [pa.int32()] + [pa.binary()] * 4
+    names = ["range", "hashes", "ids", "counts", "starts"]
+    return pa.table({n: pa.array(c, k) for n, c, k in zip(names, columns, kinds, strict=True)})
+
+
+def _block(owner: int, hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple:
     """One row for windows in document order; each document's id is written once."""
     new = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
     counts = np.diff(np.r_[new, len(ids)]).astype(np.int32)
-    return hash_range, hashes.tobytes(), ids[new].tobytes(), _planes(counts), _planes(starts)
+    return owner, hashes.tobytes(), ids[new].tobytes(), _planes(counts), _planes(starts)
 
 
 def _hash_documents(width: int, ranges: int):
@@ -66,11 +76,7 @@ def _hash_documents(width: int, ranges: int):
         for whole in batches:
             for batch in by_size(whole, "text", BATCH_BYTES):
                 rows = _batch_blocks(batch)
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int32()] + [pa.binary()] * 4, strict=True)],
-                        ["hash_range", "hashes", "ids", "counts", "starts"],
-                    )
+                yield from _block_table(rows).to_batches()
 
     def _batch_blocks(batch: pa.RecordBatch) -> list[tuple]:
         doc_ids = batch.column("id").to_numpy(zero_copy_only=False)
@@ -93,7 +99,7 @@ def _hash_documents(width: int, ranges: int):
         rows = []
         if repeat.any():
             i_again, s_again = i[repeat], s[repeat]
-            rows.append(_block(int(h[0] % np.uint64(ranges)), h[:0], i_again, s_again))
+            rows.append(_block(int(h[0] % np.uint64(ranges)), _NO_HASHES, i_again, s_again))
         first.sort()
         h, i, s = h[first], i[first], s[first]
         owner = h % np.uint64(ranges)
@@ -105,35 +111,52 @@ def _hash_documents(width: int, ranges: int):
     return blocks
 
 
-def _repeats_in_range(blocks: pa.Table) -> pa.Table:
+def _places(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents of all blocks, the end of each one's windows among all windows, and where these start."""
+    ids, counts, starts = (blocks[c].to_pylist() for c in ("ids", "counts", "starts"))
+    ends = np.cumsum(np.concatenate([_from_planes(n, np.int32) for n in counts]), dtype=np.int64)
+    return np.frombuffer(b"".join(ids), np.int64), ends, np.concatenate([_from_planes(s, np.int32) for s in starts])
+
+
+def _repeats_in_range(ranges: int):
     """Windows of one hash range that also start earlier in another batch, and those already found."""
-    columns = [blocks.column(c).to_pylist() for c in ("hashes", "ids", "counts", "starts")]
-    hashes, ids, starts, known = [], [], [], []
-    for h, i, n, s in zip(*columns, strict=True):
-        place = np.repeat(np.frombuffer(i, np.int64), _from_planes(n, np.int32)), _from_planes(s, np.int32)
-        if h:
-            hashes.append(np.frombuffer(h, np.uint64))
-            ids.append(place[0])
-            starts.append(place[1])
-        else:
-            known.append(place)
-    if hashes:
-        h, i, s = map(np.concatenate, (hashes, ids, starts))
-        order = np.argsort(h)
-        same = np.diff(h[order]) == 0
-        shared = order[np.r_[False, same] | np.r_[same, False]]
-        shared = shared[np.lexsort((s[shared], i[shared], h[shared]))]
-        h, i, s = h[shared], i[shared], s[shared]
-        new = np.r_[True, np.diff(h) != 0][: len(h)]
-        first_of = np.flatnonzero(new)[np.cumsum(new) - 1]
-        repeat = (i != i[first_of]) | (s != s[first_of])
-        known.append((i[repeat], s[repeat]))
-    i, s = map(np.concatenate, zip(*known, strict=True))
-    order = np.lexsort((s, i))
-    i, s = i[order], s[order]
-    new = np.flatnonzero(np.r_[True, np.diff(i) != 0][: len(i)])
-    lists = pa.ListArray.from_arrays(pa.array(np.r_[new, len(i)], pa.int32()), pa.array(s, pa.int32()))
-    return pa.table({"id": pa.array(i[new], pa.int64()), "starts": lists})
+
+    def repeats(blocks: pa.Table) -> pa.Table:
+        known = pc.equal(pc.binary_length(blocks["hashes"]), 0)
+        found = []
+        if (old := blocks.filter(known)).num_rows:
+            ids, ends, starts = _places(old)
+            found.append((np.repeat(ids, np.diff(ends, prepend=0)), starts))
+        if (new := blocks.filter(pc.invert(known))).num_rows:
+            ids, ends, starts = _places(new)
+            hashes = np.frombuffer(b"".join(new["hashes"].to_pylist()), np.uint64)
+            order = np.argsort(hashes)
+            same = np.diff(hashes[order]) == 0
+            shared = order[np.r_[False, same] | np.r_[same, False]]
+            h, i, s = hashes[shared], ids[np.searchsorted(ends, shared, "right")], starts[shared]
+            order = np.lexsort((s, i, h))
+            h, i, s = h[order], i[order], s[order]
+            first = np.r_[True, np.diff(h) != 0][: len(h)]
+            first_of = np.flatnonzero(first)[np.cumsum(first) - 1]
+            repeat = (i != i[first_of]) | (s != s[first_of])
+            found.append((i[repeat], s[repeat]))
+        i, s = map(np.concatenate, zip(*found, strict=True))
+        owner = (i.astype(np.uint64) * _BASE >> np.uint64(32)) % np.uint64(ranges)
+        order = np.lexsort((i, owner))
+        parts = np.split(order, np.flatnonzero(np.diff(owner[order])) + 1) if len(order) else []
+        return _block_table([_block(int(owner[p[0]]), _NO_HASHES, i[p], s[p]) for p in parts])
+
+    return repeats
+
+
+def _starts_by_document(blocks: pa.Table) -> pa.Table:
+    """The repeated windows of each document of one id range, from all hash ranges."""
+    ids, ends, starts = _places(blocks)
+    ids = np.repeat(ids, np.diff(ends, prepend=0))
+    order = np.lexsort((starts, ids))
+    first = np.flatnonzero(np.diff(ids[order], prepend=ids[order[0]] - 1))
+    lists = pa.ListArray.from_arrays(pa.array(np.r_[first, len(ids)], pa.int32()), pa.array(starts[order], pa.int32()))
+    return pa.table({"id": pa.array(ids[order][first], pa.int64()), "starts": lists})
 
 
 def repeated_window_starts(
@@ -147,8 +170,8 @@ def repeated_window_starts(
     ranges = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
     return (
         texts.mapInArrow(_hash_documents(width, ranges), _BLOCK)
-        .groupBy("hash_range").applyInArrow(_repeats_in_range, "id long, starts array<int>")
-        .groupBy("id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        .groupBy("range").applyInArrow(_repeats_in_range(ranges), _BLOCK)
+        .groupBy("range").applyInArrow(_starts_by_document, "id long, starts array<int>")
     )
 
 
