@@ -20,12 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roastlab.llm.texts import by_size
+
 UNKNOWN = "und"
 CELLS = 1 << 16
 # A change of language must gain this much log probability.
 SWITCH_PENALTY = 12.0
 # Languages with less of their letters in a script aren't considered for its words.
 LEAST_SCRIPT_SHARE = 0.01
+# Text labelled at a time.
+BATCH_BYTES = 2 << 20
 
 # First and last code point of each script's main blocks.
 SCRIPT_RANGES = {
@@ -58,6 +62,11 @@ def _letter_scripts() -> np.ndarray:
     return table
 
 
+def _parts(batches: Iterator[pa.RecordBatch], text_column: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from by_size(batch, text_column, BATCH_BYTES)
+
+
 @dataclass
 class _Words:
     """The words of a batch of texts: runs of letters, one after the other."""
@@ -108,7 +117,7 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in _parts(batches, "text"):
             languages = np.array(batch.column(1).to_pylist(), object)
             for language in set(languages):
                 words = _words([t.as_py() for t in batch.column(0).filter(pa.array(languages == language))])
@@ -204,7 +213,7 @@ def identify_languages(
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches, "text"):
             languages, scores, spans = _labelled(batch.column(1).to_pylist(), model, penalty)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(languages, pa.string()), pa.array(scores), spans], ["id", "lang_pred", "score", "spans"]
@@ -212,7 +221,7 @@ def identify_languages(
 
     kind = docs.schema[id_column].dataType.simpleString()
     return (
-        docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string"))
+        docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
         .mapInArrow(label, f"id {kind}, lang_pred string, score double, spans array<struct<start int, lang string>>")
         .withColumnRenamed("id", id_column)
     )
@@ -228,7 +237,7 @@ def keep_identified(
     place = docs.columns.index(text_column)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches, text_column):
             languages, scores, _ = _labelled(batch.column(place).to_pylist(), model, penalty)
             yield batch.filter(pa.array((languages != UNKNOWN) & (scores >= least_score)))
 
