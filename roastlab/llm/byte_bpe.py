@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from roastlab.llm.texts import by_size
 
 # Text encoded at a time, and pieces whose tokens a worker remembers.
-BATCH_BYTES = 8 << 20
-REMEMBERED_PIECES = 500_000
+BATCH_BYTES = 2 << 20
+REMEMBERED_PIECES = 400_000
 _BLOCK = 128
 
 # What a character is, given its class and what follows it.
@@ -216,56 +216,67 @@ class _Ranks:
         return self._lines.value
 
 
-def encode(docs: DataFrame, ranks: _Ranks, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+Batches = Iterator[pa.RecordBatch]
+
+
+def _encoded(batches: Batches, ranks: _Ranks) -> Batches:
+    """From (id, text) to (id, ids, offsets), in small batches."""
+    known = _vocabulary(ranks)
+    for whole in batches:
+        for batch in by_size(whole, "text", BATCH_BYTES):
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            ends = np.cumsum([len(t) for t in texts])
+            joined = "".join(texts)
+            codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+            begins = piece_starts(codes, np.r_[0, ends[:-1]]) if len(codes) else np.zeros(0, np.intp)
+            data = joined.encode()
+            widths = 1 + (codes > 0x7F).astype(np.uint8) + (codes > 0x7FF) + (codes > 0xFFFF)
+            cuts = [*(np.cumsum(widths, dtype=np.int64) - widths)[begins].tolist(), len(data)]
+            parts = known.tokens([data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)])
+            ids = np.frombuffer(b"".join(parts), np.int32)
+            counts = np.r_[0, np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) // 4)]
+            rows = np.r_[0, counts[np.searchsorted(begins, ends)]]
+            places = np.r_[0, np.cumsum(known.lengths[ids])]
+            offsets = places[:-1] - np.repeat(places[rows[:-1]], np.diff(rows))
+            lists = [pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(x, pa.int32())) for x in (ids, offsets)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["id", "ids", "offsets"])
+
+
+def _decoded(batches: Batches, ranks: _Ranks) -> Batches:
+    """Add the bytes that ``ids`` stand for, each token copied to its place in ``offsets``."""
+    known = _vocabulary(ranks)
+    for batch in batches:
+        out = []
+        for ids, offsets in zip(batch.column("ids"), batch.column("offsets"), strict=True):
+            token, place = np.asarray(ids.values), np.asarray(offsets.values)
+            source = np.repeat(known.begins[token] - place, known.lengths[token])
+            out.append(known.pool[source + np.arange(len(source))].tobytes())
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], [*batch.schema.names, "decoded"])
+
+
+def encode(
+    docs: DataFrame, ranks: _Ranks, id_column: str = "doc_id", text_column: str = "text", decoded: bool = False
+) -> DataFrame:
     """Token ids of every text.
 
     Returns one row per input row: the id column, ``ids`` and ``offsets``, the
     byte of the text at which each token begins. Null and empty texts have no
-    tokens. Strings that name special tokens are ordinary text.
+    tokens. Strings that name special tokens are ordinary text. With
+    ``decoded`` the ids are decoded again in the same pass, into a column of
+    that name, to prove the round trip.
     """
-
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _vocabulary(ranks)
-        for whole in batches:
-            for batch in by_size(whole, "text", BATCH_BYTES):
-                texts = [t or "" for t in batch.column(1).to_pylist()]
-                ends = np.cumsum([len(t) for t in texts])
-                joined = "".join(texts)
-                codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-                begins = piece_starts(codes, np.r_[0, ends[:-1]]) if len(codes) else np.zeros(0, np.intp)
-                data = joined.encode()
-                widths = 1 + (codes > 0x7F).astype(np.uint8) + (codes > 0x7FF) + (codes > 0xFFFF)
-                cuts = [*(np.cumsum(widths, dtype=np.int64) - widths)[begins].tolist(), len(data)]
-                parts = known.tokens([data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)])
-                ids = np.frombuffer(b"".join(parts), np.int32)
-                counts = np.r_[0, np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) // 4)]
-                rows = np.r_[0, counts[np.searchsorted(begins, ends)]]
-                lengths = known.lengths[ids]
-                places = np.r_[0, np.cumsum(lengths)]
-                offsets = places[:-1] - np.repeat(places[rows[:-1]], np.diff(rows))
-                lists = [pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(x, pa.int32())) for x in (ids, offsets)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["id", "ids", "offsets"])
-
     kind = docs.schema[id_column].dataType.simpleString()
     return (
         docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-        .mapInArrow(tokens, f"id {kind}, ids array<int>, offsets array<int>")
+        .mapInArrow(
+            lambda batches: _decoded(_encoded(batches, ranks), ranks) if decoded else _encoded(batches, ranks),
+            f"id {kind}, ids array<int>, offsets array<int>" + ", decoded binary" * decoded,
+        )
         .withColumnRenamed("id", id_column)
     )
 
 
 def decode(encoded: DataFrame, ranks: _Ranks) -> DataFrame:
-    """Add ``decoded``, the bytes that ``ids`` stand for; each token is copied to its place in ``offsets``."""
-
-    def copied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _vocabulary(ranks)
-        for batch in batches:
-            out = []
-            for ids, offsets in zip(batch.column("ids"), batch.column("offsets"), strict=True):
-                token, place = np.asarray(ids.values), np.asarray(offsets.values)
-                lengths = known.lengths[token]
-                source = np.repeat(known.begins[token] - place, lengths)
-                out.append(known.pool[source + np.arange(len(source))].tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], [*batch.schema.names, "decoded"])
-
-    return encoded.mapInArrow(copied, f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in encoded.schema)}, decoded binary")
+    """Add ``decoded``, the bytes that the ids of ``encode`` stand for."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
+    return encoded.mapInArrow(lambda batches: _decoded(batches, ranks), f"{columns}, decoded binary")

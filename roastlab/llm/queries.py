@@ -53,7 +53,7 @@ def token_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | Non
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     ranks = byte_bpe.read_ranks(spark, os.path.join(folder, "byte_bpe_50k.tiktoken"))
-    tokens = byte_bpe.decode(byte_bpe.encode(_table(spark, source_dir, "documents"), ranks), ranks)
+    tokens = byte_bpe.encode(_table(spark, source_dir, "documents"), ranks, decoded=True)
     return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
