@@ -157,8 +157,10 @@ def near_duplicate_vectors(
     once, as one vector with copies. Ids must be unique integers.
     """
     scratch = Scratch(vectors.sparkSession, "vectors")
+    kind = vectors.schema[vector_column].dataType.simpleString()
+    kind = kind if kind == "array<float>" else "array<double>"
     whole = vectors.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(label_column).alias("label_hash"),
-                           F.col(label_column).alias("label"), F.col(vector_column).cast("array<double>").alias("vector"))
+                           F.col(label_column).alias("label"), F.col(vector_column).cast(kind).alias("vector"))
     usable = scratch.keep(whole.where(
         "id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x <> 0)"
         " AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
@@ -171,7 +173,7 @@ def near_duplicate_vectors(
     keys = scratch.keep(
         classes.select("id", F.col("label_hash").alias("label"), "size", "vector").mapInArrow(
             _order_keys(passes_for(rows, least_cosine)),
-            "pass int, id long, label long, size int, vector array<double>, hashes binary",
+            f"pass int, id long, label long, size int, vector {kind}, hashes binary",
         )
     )
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
