@@ -5,6 +5,8 @@ Commands:
       Load raw sources, build and check every model; exit 1 if a check failed.
   build --raw DIR --warehouse DIR
       Build and check every model from raw tables already loaded; exit 1 if a check failed.
+  gate --source DIR
+      Check the models built from the raw tables in DIR; exit 1, naming each failed check.
   run QUERY --source DIR [--show N] [--out DIR]
       Run one job of roastlab.jobs over the raw tables in DIR; print or write its rows.
 """
@@ -17,6 +19,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from roastlab import jobs
+from roastlab.operators import quality
 from roastlab.plans import refresh
 from roastlab.session import apply_recommended_conf
 
@@ -31,6 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     b = sub.add_parser("build")
     b.add_argument("--raw", required=True)
     b.add_argument("--warehouse", required=True)
+    g = sub.add_parser("gate")
+    g.add_argument("--source", required=True)
     r = sub.add_parser("run")
     r.add_argument("query")
     r.add_argument("--source", required=True)
@@ -50,6 +55,13 @@ def main(argv: list[str] | None = None) -> int:
         for model, check, column, failures in result.failed_checks:
             print(f"FAILED {model}.{column or '*'} {check}: {failures}", file=sys.stderr)
         return 0 if result.ok else 1
+    if args.command == "gate":
+        try:
+            quality.enforce(jobs.quality_report(spark, args.source))
+        except quality.QualityGateError as failed:
+            print(failed, file=sys.stderr)
+            return 1
+        return 0
     df = getattr(jobs, args.query)(spark, args.source)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

@@ -326,7 +326,8 @@ def build_and_test_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_marts_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the eight marts as CSV; (mart, rows)."""
-    m = _models(spark, source_dir).materialize(CHECKED_MODELS, new_work_dir(spark, "exported-models"))
+    m = _models(spark, source_dir).materialize(
+        [*CHECKED_MODELS, *(n for n in MART_NAMES if n not in CHECKED_MODELS)], new_work_dir(spark, "exported-models"))
     marts = {name: m[name] for name in MART_NAMES}
     return export.export_marts_csv(spark, marts, new_work_dir(spark, "export"))
 
@@ -334,12 +335,14 @@ def export_marts_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 # Further roll-ups.
 def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily completed orders and revenue share per payment method."""
-    return rollups.payment_method_mix(_models(spark, source_dir).fct_orders)
+    m = _models(spark, source_dir)
+    return rollups.payment_method_mix(m.order_totals, m.stage_customers)
 
 
 def province_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly completed sales per order province and city."""
-    return rollups.province_sales(_models(spark, source_dir).fct_orders)
+    m = _models(spark, source_dir)
+    return rollups.province_sales(m.order_totals, m.stage_customers)
 
 
 def repeat_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -361,3 +364,9 @@ def stockout_days(spark: SparkSession, source_dir: str) -> DataFrame:
 def ordered_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions reaching each funnel step in order, per day and channel of their first page view."""
     return funnel.ordered_funnel(_models(spark, source_dir).stage_web_events)
+
+
+def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and money scores of every customer."""
+    m = _models(spark, source_dir)
+    return rollups.customer_rfm(m.dim_customers, m.order_line_items)

@@ -228,7 +228,7 @@ def inventory_risk(snapshots: DataFrame, line_items: DataFrame, products: DataFr
     )
     j = latest.join(catalogue, "product_id").join(recent, "product_id", "left")
     units = F.coalesce(F.col("_units"), F.lit(0)).cast("long")
-    available = F.col("available_stock")
+    available = F.col("available_stock").cast("long")  # times the days it can exceed 32 bits
     cover = ratio(available * trailing_days, units, RATIO_2, default=F.lit(None))
     status = (
         F.when(available <= F.col("reorder_point"), "reorder_now")

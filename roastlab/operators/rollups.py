@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastlab.functions import ratio
-from roastlab.schemas import COMPLETED, MONEY, RATE, RATIO_2, WIDE_MONEY
+from roastlab.schemas import COMPLETED, LOYALIST_MIN_ORDERS, MONEY, RATE, RATIO_2, REPEAT_MIN_ORDERS, WIDE_MONEY
 
 
 def monthly_kpis(kpis: DataFrame, orders_fact: DataFrame) -> DataFrame:
@@ -81,16 +81,30 @@ def revenue_reconciliation(orders_fact: DataFrame, customers_dim: DataFrame, kpi
     )
 
 
-def payment_method_mix(orders_fact: DataFrame) -> DataFrame:
+def _completed_sales(totals: DataFrame, customers: DataFrame, keys: list, sums: list[str]) -> DataFrame:
+    """Completed orders of known customers per ``keys``: their number, the
+    buyers, and the sums of the given money columns.
+
+    Orders are summed per group and customer before they meet the customers,
+    so one with very many orders is a few rows in that join.
+    """
+    per_customer = totals.where(F.col("status") == COMPLETED).groupBy(*keys, "customer_id").agg(
+        F.count(F.lit(1)).alias("completed_orders"), *[F.sum(c).cast(WIDE_MONEY).alias(c) for c in sums]
+    )
+    names = per_customer.columns[: len(keys)]
+    return per_customer.join(customers.select("customer_id"), "customer_id", "left_semi").groupBy(*names).agg(
+        F.sum("completed_orders").alias("completed_orders"),
+        F.count("customer_id").alias("purchasing_customers"),
+        *[F.sum(c).cast(WIDE_MONEY).alias(c) for c in sums],
+    )
+
+
+def payment_method_mix(totals: DataFrame, customers: DataFrame) -> DataFrame:
     """Per order date and payment method: completed orders, buyers and net
     revenue, with the method's share of that day's completed net revenue.
     A NULL payment method is its own group. The day total is a window over
     the few method rows of each day."""
-    per_method = orders_fact.where(F.col("status") == COMPLETED).groupBy("order_date", "payment_method").agg(
-        F.count(F.lit(1)).alias("completed_orders"),
-        F.countDistinct("customer_id").alias("purchasing_customers"),
-        F.sum("net_revenue").cast(WIDE_MONEY).alias("net_revenue"),
-    )
+    per_method = _completed_sales(totals, customers, ["order_date", "payment_method"], ["net_revenue"])
     day_total = F.sum("net_revenue").over(Window.partitionBy("order_date"))
     return per_method.select(
         "order_date", "payment_method", "completed_orders", "purchasing_customers", "net_revenue",
@@ -98,15 +112,12 @@ def payment_method_mix(orders_fact: DataFrame) -> DataFrame:
     )
 
 
-def province_sales(orders_fact: DataFrame) -> DataFrame:
+def province_sales(totals: DataFrame, customers: DataFrame) -> DataFrame:
     """Per order month, province and city of the order: completed orders,
-    buyers, net revenue and gross margin."""
-    return orders_fact.where(F.col("status") == COMPLETED).groupBy("order_month", "province", "city").agg(
-        F.count(F.lit(1)).alias("completed_orders"),
-        F.countDistinct("customer_id").alias("purchasing_customers"),
-        F.sum("net_revenue").cast(WIDE_MONEY).alias("net_revenue"),
-        F.sum("gross_margin").cast(WIDE_MONEY).alias("gross_margin"),
-    )
+    buyers, net revenue and gross margin. Labels that differ only in the
+    spaces around them are one place."""
+    places = ["order_month", F.trim("province").alias("province"), F.trim("city").alias("city")]
+    return _completed_sales(totals, customers, places, ["net_revenue", "gross_margin"])
 
 
 def repeat_purchase_gaps(sequence: DataFrame) -> DataFrame:
@@ -160,3 +171,25 @@ def monthly_channel_acquisition(spend: DataFrame, sequence: DataFrame, customers
         F.coalesce(F.col("_first_revenue"), F.lit(0)).cast(WIDE_MONEY).alias("first_order_revenue"),
         ratio(F.col("spend_amount"), new, MONEY).alias("cost_per_new_customer"),
     )
+
+
+def customer_rfm(customers_dim: DataFrame, line_items: DataFrame) -> DataFrame:
+    """Score every customer from 1 to 3 by how recently, how often and for how
+    much they bought; customers without a completed order score 0.
+
+    Recency counts from the latest order date of any status. The bands are
+    fixed, so a customer's scores don't depend on other customers.
+    """
+    last_day = line_items.agg(F.max("order_date")).scalar()
+    days = F.datediff(last_day, "last_order_date")
+    orders, revenue = F.col("completed_orders"), F.col("lifetime_revenue")
+
+    def score(best, middle):
+        return F.when(orders == 0, 0).when(best, 3).when(middle, 2).otherwise(1)
+
+    return customers_dim.select(
+        "customer_id", F.when(orders > 0, days).alias("recency_days"), "completed_orders", "lifetime_revenue",
+        score(days <= 30, days <= 90).alias("recency_score"),
+        score(orders >= LOYALIST_MIN_ORDERS, orders >= REPEAT_MIN_ORDERS).alias("frequency_score"),
+        score(revenue >= 1000, revenue >= 100).alias("monetary_score"),
+    )

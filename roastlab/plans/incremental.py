@@ -53,7 +53,9 @@ class KpiStore:
         return self.warehouse.read("raw", table)
 
     def kpis(self) -> DataFrame:
-        return self.spark.read.parquet(self.kpi_path).select(*KPI_COLUMNS)
+        # the schema is given, as a table without any date yet has no file to infer it from
+        schema = _daily_kpis({t: self.raw(t) for t in KPI_TABLES}, None).schema
+        return self.spark.read.schema(schema).parquet(self.kpi_path).select(*KPI_COLUMNS)
 
     def _write_kpis(self, rows: DataFrame) -> None:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

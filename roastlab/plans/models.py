@@ -81,6 +81,11 @@ class ShopModels:
                 # instead of every line.
                 lines = orders.priced_lines(self["stage_order_items"], self["stage_products"])
                 self._built[name] = orders.order_totals(lines, self["stage_orders"])
+            elif name == "dim_customers":
+                # Orders of unknown customers fall out at the join there, so
+                # orders can be summed per customer before any join, and a
+                # customer with very many orders is one row in it.
+                self._built[name] = marts.dim_customers(self["stage_customers"], self["order_totals"])
             else:
                 spec = SPEC_BY_NAME[name]
                 self._built[name] = spec.build(*[self[r] for r in spec.reads])

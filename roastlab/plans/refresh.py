@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from roastlab.operators import quality
 from roastlab.plans.models import MODEL_SPECS
-from roastlab.schemas import RAW_TABLES
+from roastlab.schemas import RAW_COLUMNS, RAW_TABLES
 from roastlab.sources.csv import read_raw_csv
 from roastlab.sources.raw import read_raw_table
 from roastlab.sources.store import Warehouse
@@ -38,10 +38,14 @@ def read_sources(spark: SparkSession, source_dir: str, source_format: str = "par
     """Resolve all seven sources, each with its fixed all-text column list.
 
     Every source is resolved before anything is written, so a missing source
-    fails the load while the raw layer is still untouched.
+    or column fails the load while the raw layer is still untouched.
     """
     if source_format == "csv":
         return {t: read_raw_csv(spark, f"{source_dir.rstrip('/')}/{t}.csv", t) for t in RAW_TABLES}
+    for t in RAW_TABLES:
+        held = spark.read.parquet(f"{source_dir.rstrip('/')}/{t}.parquet").columns
+        if missing := [c for c in RAW_COLUMNS[t] if c not in held]:
+            raise ValueError(f"source {t} lacks the columns {', '.join(missing)}")
     return {t: read_raw_table(spark, source_dir, t) for t in RAW_TABLES}
 
 

@@ -4,22 +4,21 @@ Writing: a field holding a comma, quote or line break is quoted with inner
 quotes doubled; NULL is an unquoted empty field and the empty string is
 ``""``; white space is kept. Reading: columns are bound by position to the
 fixed all-text column list; an unquoted empty field is NULL and a quoted
-empty field is the empty string (the reader's NULL marker is set to
-U+0000, a character not expected in text; a field holding exactly that
-character would read as NULL). A row with the wrong number of
-fields fails the read. Quoted fields may span lines, so each file is parsed
+empty field is the empty string (the reader's NULL marker is a fresh random
+text for each read, so no field is mistaken for it). A row with the wrong
+number of fields fails the read. Quoted fields may span lines, so each file is parsed
 as a whole (``multiLine``); inputs should be split into many files, which
 are read in parallel.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roastlab.schemas import RAW_COLUMNS, raw_schema
 
-NULL_MARKER = "\u0000"
-
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -32,16 +31,19 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "quote": '"',
-    "encoding": "UTF-8",
-    "multiLine": "true",
-    "mode": "FAILFAST",
-    "nullValue": NULL_MARKER,
-    "enforceSchema": "true",
-}
+
+def csv_read_options() -> dict[str, str]:
+    """Reader options with a NULL marker made up for this read, which no text holds."""
+    return {
+        "header": "true",
+        "escape": '"',
+        "quote": '"',
+        "encoding": "UTF-8",
+        "multiLine": "true",
+        "mode": "FAILFAST",
+        "nullValue": f"null-{uuid.uuid4().hex}",
+        "enforceSchema": "true",
+    }
 
 
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -51,14 +53,9 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     the first action that reads it. All columns are selected, so no column
     pruning can hide a short row.
     """
-    return spark.read.schema(raw_schema(table)).options(**CSV_READ_OPTIONS).csv(path).select(*RAW_COLUMNS[table])
+    return spark.read.schema(raw_schema(table)).options(**csv_read_options()).csv(path).select(*RAW_COLUMNS[table])
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with ``df`` as UTF-8 CSV with a header, in column order.
-
-    ``single_file`` writes one part file (one writer task), which callers use
-    only for results whose size they have checked.
-    """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with ``df`` as UTF-8 CSV part files with a header, in column order."""
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from roastlab.schemas import raw_schema
+from roastlab.session import RECOMMENDED_CONF
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def read_raw_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -27,6 +30,8 @@ def run_until_caught_up(stream: DataFrame, sink: Callable[[DataFrame, int], None
     Resuming later from the same checkpoint continues after the last
     committed batch.
     """
+    # State that grows with the keys seen belongs on disk, not on the heap.
+    stream.sparkSession.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
     if name:
@@ -55,6 +60,21 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition
     writer.parquet(path)
 
 
+def version_path(path: str, version: int) -> str:
+    """Where one version of the table at ``path`` is stored."""
+    return f"{path.rstrip('/')}/version-{version:012d}"
+
+
+def read_version(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The newest version that was written to the end, of those below ``before``
+    if given; an empty table where there is none."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version-*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    versions = [int(f.getPath().getParent().getName().removeprefix("version-")) for f in found]
+    versions = [v for v in versions if before is None or v < before]
+    return read_table(spark, version_path(path, max(versions)), schema) if versions else spark.createDataFrame([], schema)
+
+
 def read_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str, values: list) -> DataFrame:
     """Only the named, existing partitions of a table partitioned by ``column``,
     read by path so the rest of the table is never listed."""

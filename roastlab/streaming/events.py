@@ -14,8 +14,10 @@ from roastlab.streaming.common import (
     ensure_table,
     read_partitions,
     read_table,
+    read_version,
     replace_partitions,
     run_until_caught_up,
+    version_path,
 )
 
 LANDED_COLUMNS = ["event_id", "event_ts", "event_date", "customer_id", "session_id",
@@ -78,9 +80,9 @@ def daily_funnel_stream(spark: SparkSession, raw_stream: DataFrame, store_dir: s
     Stored state is a (event_date, session_id) table of step flags,
     partitioned by date. Each micro-batch appends its flags to the dates it
     touches, however late, reads back just those date partitions, OR-merges
-    them to one row per session and recomputes those dates' counts; both
-    tables have just those partitions replaced. OR-merging is idempotent,
-    so replays change nothing.
+    them to one row per session and replaces those dates' counts. Flags are
+    only ever appended, so a stop at any moment loses none, and OR-merging is
+    idempotent, so replays change nothing.
     """
     sd_path = f"{store_dir.rstrip('/')}/session_day"
     daily_path = f"{store_dir.rstrip('/')}/daily_funnel"
@@ -96,13 +98,7 @@ def daily_funnel_stream(spark: SparkSession, raw_stream: DataFrame, store_dir: s
         fresh.select(*[f.name for f in SESSION_DAY_SCHEMA]).write.mode("append").partitionBy(
             "event_date").parquet(sd_path)
         stored = read_partitions(spark, sd_path, SESSION_DAY_SCHEMA, "event_date", dates)
-        merged = (
-            stored
-            .groupBy("event_date", "session_id")
-            .agg(*[F.bool_or(f).alias(f) for f in flags])
-            .checkpoint()
-        )
-        replace_partitions(merged.select(*[f.name for f in SESSION_DAY_SCHEMA]), sd_path, "event_date")
+        merged = stored.groupBy("event_date", "session_id").agg(*[F.bool_or(f).alias(f) for f in flags])
         has_session = F.col("session_id").isNotNull()
         counts = merged.groupBy("event_date").agg(
             F.count_if(has_session).alias("sessions"),
@@ -131,11 +127,11 @@ def product_view_sessions_stream(spark: SparkSession, raw_stream: DataFrame, sto
     state store (hash-partitioned on both columns, so the hot product spreads
     over all state partitions) and a running count per product. Each
     micro-batch emits the current, absolute counts of the products it
-    changed; the sink replaces those products' rows in the stored per-product
-    table. Upserting absolute values makes a replayed batch harmless.
+    changed; the sink writes the whole per-product table with those rows
+    replaced as a new version, beside the last complete one. A stop midway
+    leaves that one as it was, and the replayed batch writes its version anew.
     """
     counts_path = f"{store_dir.rstrip('/')}/product_view_sessions"
-    ensure_table(spark, counts_path, VIEW_COUNT_SCHEMA)
     counts = (
         product_view_events(stage_web_events(raw_stream))
         .select("product_id", "session_id")
@@ -145,13 +141,12 @@ def product_view_sessions_stream(spark: SparkSession, raw_stream: DataFrame, sto
     )
 
     def sink(changed: DataFrame, batch_id: int) -> None:
-        stored = read_table(spark, counts_path, VIEW_COUNT_SCHEMA)
+        stored = read_version(spark, counts_path, VIEW_COUNT_SCHEMA, before=batch_id)
         merged = (
             stored.join(changed.select("product_id"), "product_id", "left_anti")
             .unionByName(changed.select("product_id", F.col("product_view_sessions").cast("long")))
-            .checkpoint()
         )
-        merged.write.mode("overwrite").parquet(counts_path)
+        merged.write.mode("overwrite").parquet(version_path(counts_path, batch_id))
 
     run_until_caught_up(counts, sink, checkpoint, None, output_mode="update")
-    return read_table(spark, counts_path, VIEW_COUNT_SCHEMA)
+    return read_version(spark, counts_path, VIEW_COUNT_SCHEMA)

@@ -17,6 +17,12 @@ def test_refresh_exit_codes(spark, capsys):
     assert main(["build", "--raw", clean, "--warehouse", tempfile.mkdtemp(prefix="roastlab-wh-")]) == 0
 
 
+def test_gate_exit_codes(spark, capsys):
+    assert main(["gate", "--source", write_shop(spark)]) == 1
+    assert "data check(s) failed" in capsys.readouterr().err
+    assert main(["gate", "--source", write_shop(spark, clean_tables())]) == 0
+
+
 def test_run_writes_a_job_result(spark):
     shop = write_shop(spark)
     out = tempfile.mkdtemp(prefix="roastlab-out-") + "/kpis"

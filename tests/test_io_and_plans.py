@@ -15,6 +15,7 @@ from roastlab.plans.models import MART_NAMES, ShopModels
 from roastlab.schemas import raw_schema
 from roastlab.sources.csv import read_raw_csv, write_csv
 from roastlab.sources.raw import read_raw_tables
+from roastlab.sources.store import Warehouse
 from tests.shop_fixture import TABLES, write_shop
 
 CLEAN_DROP = {
@@ -122,9 +123,38 @@ def test_export_marts_csv_writes_every_row(spark, shop):
     counts = {r.mart: r.rows for r in export.export_marts_csv(spark, {n: m[n] for n in MART_NAMES}, out).collect()}
     assert counts == {n: m[n].count() for n in MART_NAMES}
     files = [f for f in os.listdir(os.path.join(out, "daily_kpis")) if f.endswith(".csv")]
-    assert len(files) == 1
-    with open(os.path.join(out, "daily_kpis", files[0])) as f:
-        assert f.readline().strip().split(",") == m["daily_kpis"].columns
+    dates = []
+    for name in sorted(files):  # part files follow one another in the order of the key
+        with open(os.path.join(out, "daily_kpis", name)) as f:
+            assert f.readline().strip().split(",") == m["daily_kpis"].columns
+            dates += [line.split(",")[0] for line in f]
+    assert dates == [str(r[0]) for r in m["daily_kpis"].select("metric_date").orderBy("metric_date").collect()]
+
+
+def test_a_source_without_a_column_fails_before_anything_is_written(spark, shop):
+    source, wh = tempfile.mkdtemp(prefix="roastlab-src-"), tempfile.mkdtemp(prefix="roastlab-wh-")
+    for t, df in read_raw_tables(spark, shop).items():
+        (df.drop("voucher_amount") if t == "shop_orders" else df).write.parquet(f"{source}/{t}.parquet")
+    with pytest.raises(ValueError, match="voucher_amount"):
+        refresh.load_raw_sources(spark, source, Warehouse(spark, wh))
+    assert os.listdir(wh) == []
+
+
+def test_csv_keeps_a_text_of_one_nul_character(spark):
+    row = tuple("\0" if i == 1 else f"v{i}" for i in range(len(raw_schema("shop_products"))))
+    path = tempfile.mkdtemp(prefix="roastlab-csv-")
+    write_csv(spark.createDataFrame([row], raw_schema("shop_products")), path)
+    assert tuple(read_raw_csv(spark, path, "shop_products").first()) == row
+
+
+@pytest.mark.parametrize("empty", ["early", "late"])
+def test_incremental_merge_accepts_an_empty_part(spark, shop, empty):
+    raw = {t: df for t, df in read_raw_tables(spark, shop).items() if t in incremental.KPI_TABLES}
+    none = {t: df.limit(0) for t, df in raw.items()}
+    store = tempfile.mkdtemp(prefix="roastlab-kpi-")
+    incremental.initial_load(spark, none if empty == "early" else raw, store)
+    got = incremental.apply_delivery(spark, raw if empty == "early" else none, store)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, jobs.daily_kpis(spark, shop).collect()))
 
 
 def test_incremental_merge_equals_full_rebuild(spark, shop):

@@ -8,9 +8,11 @@ from decimal import Decimal as D
 import pytest
 
 from roastlab import jobs
+from roastlab.operators.rollups import customer_rfm
 from tests.helpers import duck, same_rows
-from tests.shop_fixture import write_shop
+from tests.shop_fixture import TABLES, write_shop
 from roastlab.reference_sql import reference_sql
+from roastlab.schemas import RAW_COLUMNS
 
 
 @pytest.fixture(scope="module")
@@ -139,3 +141,46 @@ def test_strict_casts_fail_the_job(spark):
         jobs.stage_order_items(spark, folder).collect()
     found = {(r.table_name, r.column_name, r.value) for r in jobs.check_raw_types(spark, folder).collect()}
     assert found == {("order_lines", "quantity", "1.5")}
+
+
+def test_cover_of_very_large_stock(spark):
+    place = RAW_COLUMNS["stock_snapshots"].index("stock_on_hand")
+    rows = [tuple("80000000" if i == place else v for i, v in enumerate(row)) for row in TABLES["stock_snapshots"]]
+    place = RAW_COLUMNS["order_lines"].index("quantity")
+    lines = [tuple("40" if i == place else v for i, v in enumerate(row)) for row in TABLES["order_lines"]]
+    shop = write_shop(spark, {**TABLES, "stock_snapshots": rows, "order_lines": lines})
+    risk = jobs.inventory_risk(spark, shop).where("units_sold_30d > 0").collect()
+    assert risk
+    for r in risk:
+        assert float(r.estimated_days_of_cover) == pytest.approx(30 * r.available_stock / r.units_sold_30d, abs=0.006)
+
+
+def test_places_differ_by_more_than_spaces(spark):
+    columns = RAW_COLUMNS["shop_orders"]
+    rows = [tuple(f"{v} " if columns[i] in ("province", "city") and k % 2 else v for i, v in enumerate(row))
+            for k, row in enumerate(dict.fromkeys(TABLES["shop_orders"]))]
+    spaced, plain = (jobs.province_sales(spark, write_shop(spark, {**TABLES, "shop_orders": r})) for r in (rows, TABLES["shop_orders"]))
+    assert sorted(map(tuple, spaced.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_orders_are_summed_before_they_meet_customers(spark, sf0001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (jobs.dim_customers, jobs.province_sales, jobs.payment_method_mix):
+            plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+            above = plan[: plan.index("acquisition_channel") if job is jobs.dim_customers else plan.index("LeftSemi")]
+            joined = plan[len(above):]
+            assert "Aggregate [" in joined and "customer_id" in joined[joined.index("Aggregate ["):].split("]")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_customer_scores(spark):
+    day = dt.date(2025, 6, 30)
+    rows = [("a", 5, D("1000.00"), day), ("b", 4, D("999.99"), day - dt.timedelta(30)), ("c", 1, D("99.99"), day - dt.timedelta(31)),
+            ("d", 2, D("100.00"), day - dt.timedelta(91)), ("e", 0, D("0.00"), None)]
+    dim = spark.createDataFrame(rows, "customer_id string, completed_orders long, lifetime_revenue decimal(14,2), last_order_date date")
+    lines = spark.createDataFrame([(day,), (day - dt.timedelta(3),)], "order_date date")
+    got = {r[0]: (r.recency_days, r.recency_score, r.frequency_score, r.monetary_score) for r in customer_rfm(dim, lines).collect()}
+    assert got == {"a": (0, 3, 3, 3), "b": (30, 3, 2, 2), "c": (31, 2, 1, 1), "d": (91, 1, 2, 2), "e": (None, 0, 0, 0)}

@@ -4,6 +4,7 @@ and resume from the checkpoint."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from roastlab import jobs
@@ -11,8 +12,13 @@ from roastlab.operators.funnel import daily_web_sessions
 from roastlab.operators.staging import stage_customers, stage_products
 from roastlab.schemas import raw_schema
 from roastlab.sources.raw import read_raw_table
-from roastlab.streaming.common import read_raw_stream
-from roastlab.streaming.events import daily_funnel_stream, land_events, product_view_sessions_stream
+from roastlab.streaming.common import read_raw_stream, version_path
+from roastlab.streaming.events import (
+    VIEW_COUNT_SCHEMA,
+    daily_funnel_stream,
+    land_events,
+    product_view_sessions_stream,
+)
 from roastlab.streaming.orders import FACT_COLUMNS, order_facts_stream
 from tests.shop_fixture import TABLES, write_shop
 
@@ -36,6 +42,9 @@ def test_event_jobs_resume_without_loss_or_double_count(spark):
     land_events(spark, stream, f"{work}/landed", f"{work}/ck1")
     daily_funnel_stream(spark, stream, f"{work}/funnel", f"{work}/ck2")
     product_view_sessions_stream(spark, stream, f"{work}/views", f"{work}/ck3")
+    # A version that was being written when the job was killed: it has no success mark.
+    spark.createDataFrame([("P00001", 999)], VIEW_COUNT_SCHEMA).write.parquet(version_path(f"{work}/views/product_view_sessions", 1))
+    os.remove(version_path(f"{work}/views/product_view_sessions", 1) + "/_SUCCESS")
     # The rest arrives, including a re-delivered row, a late event and a copy of a landed one.
     deliver(spark, src, "web_events", events[4:])
     deliver(spark, src, "web_events", [events[0], events[2]])
