@@ -182,6 +182,7 @@ def near_duplicate_vectors(
         _close_neighbours(least_cosine), "a long, b long"
     )
     groups = scratch.keep(connected_components(links, scratch))
+    scratch.drop(keys)
     linked = scratch.keep(_links_per_vector(classes, groups, least_cosine, scratch))
 
     copied = classes.where("copies > 1").select("label", "vector", F.col("id").alias("first"), "copies")
