@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import math
 import os
 import random
@@ -9,6 +10,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from roastlab.llm import byte_bpe, chat_format, embedding_dedup, html_text, quality_rules
 
@@ -38,18 +40,12 @@ def test_vector_links_equal_all_pairs(spark):
 
 def test_binomial_test_is_exact(spark):
     cases = [(k, n) for n in (10, 400, 3000) for k in (0, 1, 3, 25)]
-    got = spark.createDataFrame(cases, "k long, n long").select("k", "n", quality_rules.at_most(*map(spark_col, "kn"), 0.01)).collect()
+    got = spark.createDataFrame(cases, "k long, n long").select("k", "n", quality_rules.at_most(F.col("k"), F.col("n"), 0.01)).collect()
     for k, n, chance in got:
         exact = sum(math.comb(n, i) * 0.01**i * 0.99 ** (n - i) for i in range(k + 1)) if k < 0.01 * n else 1.0
         assert chance == pytest.approx(exact, rel=1e-9)
 
 
-def spark_col(name: str):
-    from pyspark.sql import functions as F
-
-    return F.col(name)
-
-
 def test_quality_rules_reject_junk_and_few_good_texts(spark):
     rng = random.Random(2)
     prose = lambda mark="": " ".join(f"w{rng.randrange(10**6)}{mark}" for _ in range(30))
@@ -68,8 +64,6 @@ def test_tokens_equal_tiktoken_and_decode(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     ranks = byte_bpe.read_ranks(spark, path)
     known = byte_bpe.Vocabulary(ranks.value)
-    import base64
-
     merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.value)}
     exact = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
     rng = random.Random(7)
