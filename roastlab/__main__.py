@@ -7,6 +7,10 @@ Commands:
       Build and check every model from raw tables already loaded; exit 1 if a check failed.
   gate --source DIR
       Check the models built from the raw tables in DIR; exit 1, naming each failed check.
+  check --warehouse DIR
+      Check the marts as they are stored in DIR, without rebuilding them; exit 1, naming each failed check.
+  dashboard --warehouse DIR
+      Fill the five dashboard cards from the marts stored in DIR.
   run QUERY --source DIR [--show N] [--out DIR]
       Run one job of roastlab.jobs over the raw tables in DIR; print or write its rows.
 """
@@ -20,8 +24,10 @@ from pyspark.sql import SparkSession
 
 from roastlab import jobs
 from roastlab.operators import quality
-from roastlab.plans import refresh
+from roastlab.plans import dashboard, refresh
+from roastlab.plans.models import MART_NAMES
 from roastlab.session import apply_recommended_conf
+from roastlab.sources.store import Warehouse
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -36,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("--warehouse", required=True)
     g = sub.add_parser("gate")
     g.add_argument("--source", required=True)
+    for command in ("check", "dashboard"):
+        sub.add_parser(command).add_argument("--warehouse", required=True)
     r = sub.add_parser("run")
     r.add_argument("query")
     r.add_argument("--source", required=True)
@@ -55,9 +63,15 @@ def main(argv: list[str] | None = None) -> int:
         for model, check, column, failures in result.failed_checks:
             print(f"FAILED {model}.{column or '*'} {check}: {failures}", file=sys.stderr)
         return 0 if result.ok else 1
-    if args.command == "gate":
+    if args.command in ("check", "dashboard"):
+        warehouse = Warehouse(spark, args.warehouse)
+        marts = {name: warehouse.attach("marts", name) for name in MART_NAMES}
+        if args.command == "dashboard":
+            dashboard.publish_dashboard(warehouse).show(truncate=False)
+            return 0
+    if args.command in ("gate", "check"):
         try:
-            quality.enforce(jobs.quality_report(spark, args.source))
+            quality.enforce(jobs.quality_report(spark, args.source) if args.command == "gate" else quality.mart_report(marts))
         except quality.QualityGateError as failed:
             print(failed, file=sys.stderr)
             return 1

@@ -7,29 +7,44 @@ These are the entry points a scheduler or notebook calls; the logic lives in
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roastlab.operators import approx, audits, derive, funnel, marts, quality, reports, rollups
-from roastlab.plans import export, refresh
+from roastlab.operators import approx, attribution, audits, baskets, derive, funnel, marts, quality, reports, rollups
+from roastlab.plans import clean, dashboard, export, refresh
 from roastlab.plans.models import MART_NAMES, ShopModels
-from roastlab.session import new_work_dir
+from roastlab.session import new_work_dir, passing_work_dir
 from roastlab.sources.store import Warehouse
 
-# Models stored before many checks or marts run over them: the shared
-# upstream ones. The marts are cheap aggregates over them and the staging
-# models cheap views over the raw tables, so both stay unstored.
-CHECKED_MODELS = ["order_line_items", "order_totals", "fct_orders"]
+# Models stored before many checks or exports run over them: the shared
+# upstream ones, then the marts. Staging models are cheap views over the raw
+# tables and stay unstored.
+SHARED_MODELS = ["order_line_items", "order_totals", "fct_orders"]
+STORED_MODELS = SHARED_MODELS + [name for name in MART_NAMES if name not in SHARED_MODELS]
 
 
 def _models(spark: SparkSession, source_dir: str) -> ShopModels:
     return ShopModels.from_dir(spark, source_dir)
 
 
-def _checked_models(spark: SparkSession, source_dir: str) -> ShopModels:
-    """All models, with the shared upstream ones stored first (below the
-    shared work folder) so the many checks and marts that read them scan
-    stored rows instead of rebuilding them."""
-    return _models(spark, source_dir).materialize(CHECKED_MODELS, new_work_dir(spark, "checked-models"))
+def _over_stored_models(
+    spark: SparkSession, source_dir: str, names: list[str], report: Callable[[ShopModels], DataFrame]
+) -> DataFrame:
+    """A report of a few rows over models that are stored for it, and removed once it is made."""
+    with passing_work_dir(spark, "reported-models") as folder:
+        made = report(_models(spark, source_dir).materialize(names, folder))
+        return spark.createDataFrame(made.collect(), made.schema)
+
+
+def store_marts(spark: SparkSession, source_dir: str, warehouse_dir: str) -> Warehouse:
+    """Build the eight marts and store them as tables of the schema ``marts``."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    with passing_work_dir(spark, "shared-models") as folder:
+        models = _models(spark, source_dir).materialize(SHARED_MODELS, folder)
+        for name in MART_NAMES:
+            warehouse.write(models[name], "marts", name)
+    return warehouse
 
 
 # Staging models.
@@ -187,11 +202,10 @@ def customer_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completed-revenue sums across the marts, for cross-checking."""
-    m = _checked_models(spark, source_dir)
-    return rollups.revenue_reconciliation(
+    return _over_stored_models(spark, source_dir, SHARED_MODELS, lambda m: rollups.revenue_reconciliation(
         m.fct_orders, m.dim_customers, m.daily_kpis, m.customer_cohorts, m.order_totals,
         m.stage_customers, m.product_performance,
-    )
+    ))
 
 
 # Derived tables.
@@ -267,12 +281,12 @@ def check_raw_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failure count of each of the 54 declared checks."""
-    return quality.quality_report_for(_checked_models(spark, source_dir))
+    return _over_stored_models(spark, source_dir, STORED_MODELS, quality.quality_report_for)
 
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The failing checks; ``roastlab.operators.quality.enforce`` raises on them."""
-    return quality.failed_checks(quality.quality_report_for(_checked_models(spark, source_dir)))
+    return quality.failed_checks(quality_report(spark, source_dir))
 
 
 # Audits.
@@ -327,11 +341,22 @@ def build_and_test_models(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_marts_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the eight marts as CSV; (mart, rows)."""
     m = _models(spark, source_dir).materialize(
-        [*CHECKED_MODELS, *(n for n in MART_NAMES if n not in CHECKED_MODELS)], new_work_dir(spark, "exported-models"))
+        STORED_MODELS, new_work_dir(spark, "exported-models"))
     marts = {name: m[name] for name in MART_NAMES}
     return export.export_marts_csv(spark, marts, new_work_dir(spark, "export"))
 
 
+def publish_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the marts and fill the five dashboard cards from them; (card, mart, rows, net_revenue)."""
+    return dashboard.publish_dashboard(store_marts(spark, source_dir, new_work_dir(spark, "warehouse")))
+
+
+def clean_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split the raw rows into those fit to load and those set aside; (table_name, outcome, rows)."""
+    with passing_work_dir(spark, "cleaning") as folder:
+        return clean.clean_raw_sources(_models(spark, source_dir).raw, new_work_dir(spark, "clean-sources"), folder)
+
+
 # Further roll-ups.
 def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily completed orders and revenue share per payment method."""
@@ -370,3 +395,21 @@ def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency and money scores of every customer."""
     m = _models(spark, source_dir)
     return rollups.customer_rfm(m.dim_customers, m.order_line_items)
+
+
+def channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed orders and revenue per month, by the channel of each order's first and last touch."""
+    m = _models(spark, source_dir)
+    return attribution.channel_attribution(m.fct_orders, m.stage_web_events)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share completed orders, and how much more often than chance."""
+    m = _models(spark, source_dir)
+    return baskets.products_bought_together(m.stage_order_items, m.stage_orders, m.stage_products)
+
+
+def forecast_product_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product's expected units of the next 30 days, and the same forecast tested on the last 30."""
+    m = _models(spark, source_dir)
+    return baskets.forecast_product_demand(m.order_line_items, m.stage_products)

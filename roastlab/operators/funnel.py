@@ -134,11 +134,10 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
     A session starts at its first page view; each later step counts only if
     an event of that step happened at or after the time the previous step
     was first reached. Sessions are attributed to the date and channel of
-    their first page view (the smallest channel on a tie). Each step is a
-    join of that step's events with one row per session holding the
-    previous step's time, followed by a per-session minimum, so a very busy
-    session goes through joins that adaptive execution can split rather
-    than a single window partition.
+    their first page view (the smallest channel on a tie). Each step is one
+    left join of the sessions with that step's events, then a minimum per
+    session, which keeps the join's partitioning: no step shuffles the
+    sessions again.
     """
     typed = events.where(F.col("session_id").isNotNull()).select(
         "session_id", "event_type", "event_ts", "event_date", "channel")
@@ -151,15 +150,11 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
         F.col("_start.event_date").alias("event_date"), F.col("_start.channel").alias("channel"))
     reached = sessions
     for i, step in enumerate(ORDERED_STEPS[1:], start=1):
-        prev = f"t{i - 1}"
-        step_events = typed.where(F.col("event_type") == step).select("session_id", "event_ts")
-        nxt = (
-            reached.select("session_id", prev).where(F.col(prev).isNotNull())
-            .join(step_events, "session_id")
-            .where(F.col("event_ts") >= F.col(prev))
-            .groupBy("session_id").agg(F.min("event_ts").alias(f"t{i}"))
+        step_events = typed.where(F.col("event_type") == step).select(F.col("session_id").alias("session"), "event_ts")
+        reached = (
+            reached.join(step_events, (F.col("session_id") == F.col("session")) & (F.col("event_ts") >= F.col(f"t{i - 1}")), "left")
+            .groupBy(*reached.columns).agg(F.min("event_ts").alias(f"t{i}"))
         )
-        reached = reached.join(nxt, "session_id", "left")
     return reached.groupBy("event_date", "channel").agg(
         F.count(F.lit(1)).alias("sessions"),
         *[F.count(f"t{i}").alias(f"reached_{step}") for i, step in enumerate(ORDERED_STEPS[1:], start=1)],

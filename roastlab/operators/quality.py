@@ -288,6 +288,11 @@ def quality_report_for(models: Models, checks: list[Check] | None = None) -> Dat
                          (F.col("failures") == 0).alias("passed"))
 
 
+def mart_report(marts: Models) -> DataFrame:
+    """The declared checks of the marts, over the marts as they are given."""
+    return quality_report_for(marts, [c for c in declared_checks() if c.reads() <= set(marts)])
+
+
 def failed_checks(report: DataFrame) -> DataFrame:
     """The checks of a quality report that failed."""
     return report.where(F.col("failures") > 0).select("model", "check_name", "column_name", "failures")

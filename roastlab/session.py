@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +53,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name below the shared checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/roastlab-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def passing_work_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A fresh work folder that is removed, with all that was stored in it, at the end of the block."""
+    folder = new_work_dir(spark, purpose)
+    try:
+        yield folder
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

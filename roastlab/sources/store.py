@@ -3,7 +3,8 @@
 Layers are ``raw``, ``staging``, ``intermediate`` and ``marts``. Writing a
 model replaces the table the refresh owns; reading it back gives a plan that
 starts at the stored files, which cuts lineage and lets later models reuse
-the stored result instead of recomputing it.
+the stored result instead of recomputing it. Each stored table is also known to
+SQL as ``layer.name``, so readers need no paths.
 """
 
 from __future__ import annotations
@@ -26,8 +27,24 @@ class Warehouse:
     def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace table ``layer.name`` with ``df`` and return the stored table."""
         df.write.mode("overwrite").parquet(self.path(layer, name))
+        self.attach(layer, name)
         return self.read(layer, name)
 
+    def attach(self, layer: str, name: str) -> DataFrame:
+        """Point the SQL table ``layer.name`` to the stored rows and return it.
+
+        The table only refers to the files: replacing it touches none of them.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self._absolute(layer)}'")
+        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
+        return self.spark.catalog.createTable(
+            f"{layer}.{name}", self._absolute(layer, name), source="parquet", schema=self.read(layer, name).schema)
+
+    def _absolute(self, *parts: str) -> str:
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path("/".join([self.root.rstrip("/"), *parts]))
+        return path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
