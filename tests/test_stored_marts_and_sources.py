@@ -34,9 +34,9 @@ def test_cleaning_gives_every_row_one_outcome(spark, scratch_dir):
         found.setdefault(r.table_name, {})[r.outcome] = r.rows
     assert {t: sum(c.values()) for t, c in found.items()} == {t: len(rows) for t, rows in tables.items()}
     assert found["shop_customers"] == {"kept": 4, "repeat": 1, "bad_type": 1, "bad_label": 1}
-    # O4 and O10 have no customer; O6's discount and O11's voucher exceed what they are taken from
-    assert found["shop_orders"] == {"kept": 6, "repeat": 1, "unknown_parent": 2, "impossible_revenue": 2}
-    assert found["order_lines"] == {"kept": 6, "repeat": 1, "bad_type": 1, "negative_value": 1, "unknown_parent": 7}
+    # O4 and O10 have no customer that is kept; O11's voucher exceeds its gross revenue
+    assert found["shop_orders"] == {"kept": 7, "repeat": 1, "unknown_parent": 2, "impossible_revenue": 1}
+    assert found["order_lines"] == {"kept": 8, "repeat": 1, "bad_type": 1, "negative_value": 1, "unknown_parent": 5}
     assert found["marketing_spend"] == {"kept": 3, "bad_label": 1, "negative_value": 1}
     aside = spark.read.parquet(f"{scratch_dir}/set_aside/order_lines")
     assert {(r.order_item_id, r.outcome) for r in aside.collect()} >= {("L01", "repeat"), ("L21", "bad_type"), ("L23", "unknown_parent")}
@@ -69,8 +69,7 @@ def test_cards_hold_their_reports_in_order(spark, sf0001, scratch_dir):
 
 
 def test_stored_marts_are_checked_as_they_are(spark, capsys, scratch_dir):
-    warehouse = jobs.store_marts(spark, write_shop(spark, clean_tables() | {"order_lines": [
-        r for r in clean_tables()["order_lines"] if r[1] != "O6"]}), scratch_dir)
+    warehouse = jobs.store_marts(spark, write_shop(spark, clean_tables()), scratch_dir)
     assert main(["check", "--warehouse", scratch_dir]) == 0
     assert main(["dashboard", "--warehouse", scratch_dir]) == 0
     warehouse.read("marts", "fct_orders").limit(1).write.mode("append").parquet(os.path.join(scratch_dir, "marts", "fct_orders"))
