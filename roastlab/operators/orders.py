@@ -1,5 +1,10 @@
 """Intermediate order models: priced lines, order totals and each customer's
-purchase sequence."""
+purchase sequence.
+
+Lines and headers are distributed by order id before exact repeats are
+removed. That one shuffle then also serves the sums per order and the join of
+lines with headers.
+"""
 
 from __future__ import annotations
 
@@ -24,7 +29,7 @@ def priced_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     gross = (F.col("quantity") * F.col("unit_price")).cast(MONEY)
     net = floor_zero(gross - F.col("item_discount")).cast(MONEY)
     item_cogs = (F.col("quantity") * F.col("cogs")).cast(MONEY)
-    return items.distinct().join(catalogue, "product_id").select(
+    return items.repartition("order_id").distinct().join(catalogue, "product_id").select(
         "order_item_id", "order_id", "product_id", "sku", "product_name", "category", "origin_country",
         "roast_level", "quantity", "unit_price", "item_discount", "cogs",
         gross.alias("gross_item_amount"),
@@ -42,7 +47,7 @@ def order_line_items(items: DataFrame, orders: DataFrame, products: DataFrame) -
     inner joins. Cost comes from the catalogue, price from the line, and all
     statuses are kept.
     """
-    heads = orders.distinct().select("order_id", "customer_id", "order_ts", "order_date", "status")
+    heads = orders.repartition("order_id").distinct().select("order_id", "customer_id", "order_ts", "order_date", "status")
     return priced_lines(items, products).join(heads, "order_id").select(
         "order_item_id", "order_id", "customer_id", "order_ts", "order_date", "status",
         "product_id", "sku", "product_name", "category", "origin_country", "roast_level",
@@ -69,7 +74,7 @@ def order_totals(line_items: DataFrame, orders: DataFrame) -> DataFrame:
         F.sum("item_cogs").cast(MONEY).alias("total_cogs"),
         F.sum("net_item_amount").alias("line_net"),
     )
-    heads = orders.distinct()
+    heads = orders.repartition("order_id").distinct()
     joined = heads.join(sums, "order_id")
     net_revenue = floor_zero(F.col("line_net") - F.col("voucher_amount")).cast(MONEY)
     return joined.select(

@@ -18,6 +18,7 @@ BATCH_JOBS = [
     "order_event_timeline", "check_unique", "check_relationships", "check_raw_types",
     "raw_repeat_audit", "dropped_rows_audit", "approx_daily_sessions", "payment_method_mix",
     "province_sales", "repeat_purchase_gaps", "monthly_channel_acquisition", "stockout_days",
+    "channel_attribution", "products_bought_together", "forecast_product_demand",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
@@ -54,3 +55,13 @@ def test_top_products_is_a_top_k(spark, sf0001):
 def test_latest_snapshot_is_an_aggregate_not_a_window(spark, sf0001):
     plan = physical_plan(jobs.latest_stock_per_product(spark, sf0001))
     assert "Window" not in plan and "partial_max_by" in plan
+
+
+def test_lines_and_headers_are_shuffled_once_each(spark, sf0001):
+    plan = physical_plan(jobs.order_totals(spark, sf0001))
+    assert plan.count("Exchange hashpartitioning(order_id") == 2
+    assert plan.count("Exchange hashpartitioning") == 3  # the third removes repeats from the catalogue
+
+
+def test_ordered_funnel_scans_events_once_per_step(spark, sf0001):
+    assert physical_plan(jobs.ordered_funnel(spark, sf0001)).count("FileScan parquet") == 5
