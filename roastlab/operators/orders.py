@@ -62,8 +62,8 @@ def order_totals(line_items: DataFrame, orders: DataFrame) -> DataFrame:
     ``line_items`` is ``order_line_items`` or, equally, ``priced_lines``:
     only the order id and line measures are used, and lines of unknown
     orders fall out at the join with the headers. Lines are summed per order
-    before that join (a partial, map-side aggregate), so only per-order sums
-    are shuffled and the join sees one row per order. Orders without lines
+    before that join, where they already lie together, so the join sees one
+    row per order. Orders without lines
     vanish. Net revenue is floored at zero after the voucher; shipping is
     carried but never counted.
     """

@@ -77,7 +77,7 @@ class ShopModels:
         if name not in self._built:
             if name == "order_totals":
                 # Order totals only need line measures: summing priced lines
-                # per order before the header join shuffles per-order sums
+                # per order first gives the header join one row per order
                 # instead of every line.
                 lines = orders.priced_lines(self["stage_order_items"], self["stage_products"])
                 self._built[name] = orders.order_totals(lines, self["stage_orders"])
