@@ -76,11 +76,15 @@ def read_version(spark: SparkSession, path: str, schema: T.StructType, before: i
 
 
 def read_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str, values: list) -> DataFrame:
-    """Only the named, existing partitions of a table partitioned by ``column``,
-    read by path so the rest of the table is never listed."""
-    root = path.rstrip("/")
-    return (spark.read.schema(schema).option("basePath", root)
-            .parquet(*[f"{root}/{column}={v}" for v in values]))
+    """Those of the named partitions of a table partitioned by ``column`` that
+    exist, read by path so the rest of the table is never listed."""
+    root, context = path.rstrip("/"), spark.sparkContext
+    named = [f"{root}/{column}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in values]
+    files = context._jvm.org.apache.hadoop.fs.Path(root).getFileSystem(context._jsc.hadoopConfiguration())
+    there = [p for p in named if files.exists(context._jvm.org.apache.hadoop.fs.Path(p))]
+    if not there:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*there)
 
 
 def replace_partitions(df: DataFrame, path: str, partition: str) -> None:

@@ -51,7 +51,7 @@ def land_events(spark: SparkSession, raw_stream: DataFrame, landed_path: str, ch
         dates = distinct_values(staged, "event_date")
         if not dates:
             return
-        landed = read_table(spark, landed_path, LANDED_SCHEMA).where(F.col("event_date").isin(dates))
+        landed = read_partitions(spark, landed_path, LANDED_SCHEMA, "event_date", dates)
         fresh = staged.join(landed.select("event_id"), "event_id", "left_anti")
         fresh.select(*[f.name for f in LANDED_SCHEMA]).write.mode("append").partitionBy("event_date").parquet(
             landed_path)
