@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roastlab.operators import approx, attribution, audits, baskets, derive, funnel, marts, quality, reports, rollups
 from roastlab.plans import clean, dashboard, export, refresh
 from roastlab.plans.models import MART_NAMES, ShopModels
-from roastlab.session import new_work_dir, passing_work_dir
+from roastlab.session import new_work_dir, passing_work_dir, side_by_side
 from roastlab.sources.store import Warehouse
 
 # Models stored before many checks or exports run over them: the shared
@@ -42,8 +42,10 @@ def store_marts(spark: SparkSession, source_dir: str, warehouse_dir: str) -> War
     warehouse = Warehouse(spark, warehouse_dir)
     with passing_work_dir(spark, "shared-models") as folder:
         models = _models(spark, source_dir).materialize(SHARED_MODELS, folder)
-        for name in MART_NAMES:
-            warehouse.write(models[name], "marts", name)
+        marts_built = {name: models[name] for name in MART_NAMES}
+        side_by_side(spark, lambda name: warehouse.store(marts_built[name], "marts", name), MART_NAMES)
+    for name in MART_NAMES:
+        warehouse.attach("marts", name)
     return warehouse
 
 

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from roastlab.operators import marts, orders, staging
+from roastlab.session import side_by_side
 from roastlab.sources.raw import RawTables, read_raw_tables
 
 
@@ -56,6 +57,29 @@ SPEC_BY_NAME = {s.name: s for s in MODEL_SPECS}
 MART_NAMES = [s.name for s in MODEL_SPECS if s.layer == "marts"]
 
 
+def _totals_from_lines(items: DataFrame, products: DataFrame, headers: DataFrame) -> DataFrame:
+    return orders.order_totals(orders.priced_lines(items, products), headers)
+
+
+# Where nothing is stored yet, two models have cheaper inputs with the same
+# result. Order totals only need line measures: summing priced lines per order
+# first gives the header join one row per order instead of every line. Orders
+# of unknown customers fall out at the join in dim_customers, so orders can be
+# summed per customer before any join, and a customer with very many orders is
+# one row in it.
+_LAZY_SPECS = SPEC_BY_NAME | {
+    "order_totals": ModelSpec(
+        "order_totals", "intermediate", ("stage_order_items", "stage_products", "stage_orders"), _totals_from_lines),
+    "dim_customers": ModelSpec("dim_customers", "marts", ("stage_customers", "order_totals"), marts.dim_customers),
+}
+
+
+def _upstream(name: str) -> set[str]:
+    """Everything that a model reads, directly or through other models."""
+    reads = _LAZY_SPECS[name].reads if name in _LAZY_SPECS else ()
+    return set(reads).union(*map(_upstream, reads))
+
+
 class ShopModels:
     """Lazy access to every model over one set of raw tables.
 
@@ -75,31 +99,24 @@ class ShopModels:
         if name in self.raw:
             return self.raw[name]
         if name not in self._built:
-            if name == "order_totals":
-                # Order totals only need line measures: summing priced lines
-                # per order first gives the header join one row per order
-                # instead of every line.
-                lines = orders.priced_lines(self["stage_order_items"], self["stage_products"])
-                self._built[name] = orders.order_totals(lines, self["stage_orders"])
-            elif name == "dim_customers":
-                # Orders of unknown customers fall out at the join there, so
-                # orders can be summed per customer before any join, and a
-                # customer with very many orders is one row in it.
-                self._built[name] = marts.dim_customers(self["stage_customers"], self["order_totals"])
-            else:
-                spec = SPEC_BY_NAME[name]
-                self._built[name] = spec.build(*[self[r] for r in spec.reads])
+            spec = _LAZY_SPECS[name]
+            self._built[name] = spec.build(*[self[r] for r in spec.reads])
         return self._built[name]
 
     def materialize(self, names: list[str], work_dir: str) -> "ShopModels":
         """Store the named models as Parquet tables below ``work_dir`` (a shared
         folder) and continue from the stored rows, so later queries read them
-        instead of recomputing them; returns ``self``. Upstream models should
-        come first in ``names``."""
-        for n in names:
-            path = f"{work_dir.rstrip('/')}/{n}"
-            self[n].write.mode("overwrite").parquet(path)
-            self._built[n] = self[n].sparkSession.read.parquet(path)
+        instead of recomputing them; returns ``self``. Models are stored after
+        those of ``names`` that they read, and otherwise at the same time."""
+        waiting = set(names)
+        while waiting:
+            ready = {n: self[n] for n in sorted(waiting) if not waiting & _upstream(n)}
+            paths = {n: f"{work_dir.rstrip('/')}/{n}" for n in ready}
+            spark = next(iter(ready.values())).sparkSession
+            side_by_side(spark, lambda n: ready[n].write.mode("overwrite").parquet(paths[n]), list(ready))
+            for n, df in ready.items():
+                self._built[n] = spark.read.schema(df.schema).parquet(paths[n])
+            waiting -= ready.keys()
         return self
 
     def __getattr__(self, name: str) -> DataFrame:

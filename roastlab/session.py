@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
 
 # Settings the jobs are written for. Adaptive execution coalesces small
 # shuffle partitions, turns joins whose measured side is small into broadcast
@@ -64,3 +66,10 @@ def passing_work_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
     finally:
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def side_by_side(spark: SparkSession, job: Callable[[str], object], names: list[str]) -> None:
+    """Run ``job`` for all names at once, so that one's last tasks leave no cores idle; raises if any fails."""
+    with ThreadPoolExecutor(len(names)) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(job), name) for name in names]:
+            done.result()

@@ -26,10 +26,14 @@ class Warehouse:
 
     def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace table ``layer.name`` with ``df`` and return the stored table."""
-        df.write.mode("overwrite").parquet(self.path(layer, name))
+        self.store(df, layer, name)
         self.attach(layer, name)
         return self.read(layer, name)
 
+    def store(self, df: DataFrame, layer: str, name: str) -> None:
+        """Replace the stored rows of a table, without telling SQL of it."""
+        df.write.mode("overwrite").parquet(self.path(layer, name))
+
     def attach(self, layer: str, name: str) -> DataFrame:
         """Point the SQL table ``layer.name`` to the stored rows and return it.
 
