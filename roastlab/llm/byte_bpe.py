@@ -16,6 +16,7 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ from roastlab.llm.texts import by_size
 # Text encoded at a time, and pieces whose tokens a worker remembers.
 BATCH_BYTES = 2 << 20
 REMEMBERED_PIECES = 400_000
+# Pieces of more bytes are merged on their own: side by side, each pair of
+# tokens that merges somewhere in a piece would cost a pass over all of it.
+LONG_PIECE = 512
 _BLOCK = 128
 
 # What a character is, given its class and what follows it.
@@ -140,7 +144,7 @@ class Vocabulary:
         self.begins = np.cumsum(self.lengths) - self.lengths
         self.pool = np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8)
         self._bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        joined = {
+        self._rank_of = joined = {
             ranks[token[:i]] << 32 | ranks[token[i:]]: rank
             for token, rank in ranks.items() for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks
         }
@@ -152,10 +156,36 @@ class Vocabulary:
         """The token ids of each piece; pieces not met before are merged together first."""
         if len(self._known) >= REMEMBERED_PIECES:
             self._known.clear()
-        new = list(set(pieces) - self._known.keys())
-        self._known.update(zip(new, self._merged(new), strict=True))
+        new = set(pieces) - self._known.keys()
+        long = {piece for piece in new if len(piece) > LONG_PIECE}
+        short = list(new - long)
+        self._known.update(zip(short, self._merged(short), strict=True))
+        self._known.update((piece, self._merged_alone(piece)) for piece in long)
         return list(map(self._known.__getitem__, pieces))
 
+    def _merged_alone(self, piece: bytes) -> bytes:
+        """Merge one piece, its pair of lowest rank first, by a heap of the pairs."""
+        n = len(piece)
+        ids = [*self._bytes[np.frombuffer(piece, np.uint8)].tolist(), -1]
+        after, before = list(range(1, n + 2)), list(range(-1, n))
+        pairs = [(rank, at) for at in range(n - 1) if (rank := self._rank_of.get(ids[at] << 32 | ids[at + 1])) is not None]
+        heapify(pairs)
+        while pairs:
+            rank, at = heappop(pairs)
+            right = after[at]
+            # the place may have been merged, or have other neighbours since
+            if ids[at] < 0 or ids[right] < 0 or self._rank_of.get(ids[at] << 32 | ids[right]) != rank:
+                continue
+            ids[at], ids[right] = rank, -1
+            after[at] = after[right]
+            before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and ids[after[left]] >= 0:
+                    rank = self._rank_of.get(ids[left] << 32 | ids[after[left]])
+                    if rank is not None:
+                        heappush(pairs, (rank, left))
+        return np.array([token for token in ids if token >= 0], np.int32).tobytes()
+
     def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair joins to; the largest integer if there is none."""
         pairs = left << 32 | right
@@ -190,7 +220,7 @@ class Vocabulary:
         return out
 
 
-_loaded: dict[int, Vocabulary] = {}
+_loaded: dict[str, Vocabulary] = {}
 
 
 def _vocabulary(rank_lines) -> Vocabulary:

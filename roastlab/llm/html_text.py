@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A tag runs to the next ">" outside quoted values, or to the end of the page.
+# Whatever follows "<" and a letter matches, so no page makes the search start over.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')?)*)(>|\Z)", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
@@ -102,6 +104,9 @@ def parse(page: str) -> Element:
         at = token.end()
         if not token[2]:
             continue  # a comment or a declaration
+        if not token[4]:  # the page ends within the tag, which stays text
+            open_elements[-1].children.append(unescape(token[0]))
+            break
         tag = token[2].lower()
         if token[1]:
             close({tag}, {"table"} if tag not in _ROW_GROUPS | {"table", "tr", "td", "th", "caption", "body", "html"} else ())

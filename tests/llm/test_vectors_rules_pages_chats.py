@@ -64,12 +64,13 @@ def test_tokens_equal_tiktoken_and_decode(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     ranks = byte_bpe.read_ranks(spark, path)
     known = byte_bpe.Vocabulary(ranks.value)
+    letters = "".join(random.Random(1).choices("etaoin", k=3000))
     merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.value)}
     exact = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
     rng = random.Random(7)
     parts = ["'", "'s", "'re", "ll", "t", " ", "  ", "\n", "\t", "a", "Bé", "12", "²", "!?", "　", "漢字", "\x1c", "🎉", "aaaa"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(30))) for _ in range(400)]
-    rows = [(k, t) for k, t in enumerate([*texts, None, "", "<|endoftext|>", "a" * 5000, "word " * 20_000])]
+    rows = [(k, t) for k, t in enumerate([*texts, None, "", "<|endoftext|>", "a" * 5000, letters, "word " * 20_000])]
     out = byte_bpe.decode(byte_bpe.encode(spark.createDataFrame([*rows, rows[3]], "doc_id long, text string"), ranks), ranks).collect()
     assert len(out) == len(rows) + 1 and len(known.lengths) == len(merges)
     texts = dict(rows)
@@ -89,6 +90,7 @@ PAGES = {
     "< 3 and > 2": "< 3 and > 2",
     "<b>" * 5000 + "deep": "deep",
     "<p>open <a href='x": "open <a href='x",
+    "<p title=\"it's > 1\">a<p title='>b": "a\n\nb",
 }
 
 
@@ -97,6 +99,11 @@ def test_page_layout(page):
     assert html_text.visible_text(page) == PAGES[page]
 
 
+def test_long_pages_of_unfinished_tags_stay_text():
+    page = "<a" * 20_000  # took hours when every tag searched the rest of the page
+    assert html_text.visible_text(page) == page
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p>a"), (3, "<p>a")], "page_id long, html string")
     assert sorted(map(tuple, html_text.extract_text(pages).collect())) == [(1, ""), (2, ""), (3, "a"), (3, "a")]
