@@ -100,7 +100,7 @@ def test_page_layout(page):
 
 
 def test_long_pages_of_unfinished_tags_stay_text():
-    page = "<a" * 20_000  # took hours when every tag searched the rest of the page
+    page = "<a" * 20_000  # the search must not go over the rest of the page again for every tag
     assert html_text.visible_text(page) == page
 
 
