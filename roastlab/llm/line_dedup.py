@@ -1,12 +1,9 @@
-"""Removal of runs of lines that repeat across a corpus, found by winnowing.
-
-Every ``GRAM_LINES`` lines in a row have a hash; in each window of
-``WINDOW_GRAMS`` hashes the smallest is a fingerprint, so two texts that share
-``GRAM_LINES + WINDOW_GRAMS - 1`` lines in a row share a fingerprint. Each
-fingerprint is compared with the place that holds it first in the corpus, and
-the match is extended line by line both ways, as far as the neighbouring
-fingerprints, which carry it on. Lines that hold only white space are passed
-over.
+"""Removal of runs of lines that repeat across a corpus, found by hashes of short runs.
+
+Every ``LEAST_LINES`` lines in a row have a hash. The place that holds a hash
+first in the corpus keeps its lines; at every other place they go. A longer run
+goes as the short ones that it is made of, wherever each of them came first.
+Lines that hold only white space are passed over.
 """
 
 from __future__ import annotations
@@ -22,10 +19,8 @@ from xxhash import xxh64_intdigest
 from roastlab.llm.scratch import Scratch
 from roastlab.llm.texts import document_key, rewrite_texts, utf8
 
-GRAM_LINES = 2
-WINDOW_GRAMS = 2
-# The shortest run that is sure to hold a fingerprint, and so the shortest removed.
-LEAST_RUN = GRAM_LINES + WINDOW_GRAMS - 1
+# The shortest run that is removed.
+LEAST_LINES = 3
 
 
 def line_hashes(text: bytes) -> np.ndarray:
@@ -34,56 +29,25 @@ def line_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, lines), np.uint64, len(lines))
 
 
-def winnow(lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The fingerprints of a text and the lines at which they begin.
+def shortest_runs(lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first line and end of the shortest runs that count as repeats if they occur again."""
+    n = max(len(lines) - LEAST_LINES + 1, 0)
+    hashes = np.zeros(n, np.uint64)
+    for i in range(LEAST_LINES):
+        hashes = (hashes ^ lines[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
+    return hashes, np.arange(n), np.arange(n) + LEAST_LINES
 
-    Each window's smallest hash counts, the last one if there are several. A
-    text with fewer grams than a window is one window.
-    """
-    n = len(lines) - GRAM_LINES + 1
-    if n < 1:
-        return lines[:0], np.zeros(0, np.int64)
-    grams = np.zeros(n, np.uint64)
-    for i in range(GRAM_LINES):
-        grams = (grams ^ lines[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
-        grams ^= grams >> np.uint64(32)
-    width = min(WINDOW_GRAMS, n)
-    windows = np.lib.stride_tricks.sliding_window_view(grams, width)
-    at = np.unique(np.arange(n - width + 1) + width - 1 - windows[:, ::-1].argmin(1))
-    return grams[at], at
-
-
-def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each fingerprint with its place and the lines around it, nearest first; missing ones differ everywhere."""
-    reach = WINDOW_GRAMS - 1
+
+def _run_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        prints, ids, places, around = [], [], [], []
         for key, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
-            lines = line_hashes(text)
-            found, at = winnow(lines)
-            padded = np.r_[np.zeros(reach, np.uint64), lines, np.zeros(reach, np.uint64)].view(np.int64)
-            prints.append(found.view(np.int64))
-            ids.append(np.full(len(at), key, np.int64))
-            places.append(at)
-            around.append(np.stack(
-                [padded[at + reach - i] for i in range(1, reach + 1)]
-                + [padded[at + reach + GRAM_LINES + i] for i in range(reach)], 1))
-        if prints:
-            sides = np.concatenate(around)
-            offsets = pa.array(np.arange(len(sides) + 1) * reach, pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(x)) for x in (prints, ids, places)]
-                + [pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(x).ravel())) for x in (sides[:, :reach], sides[:, reach:])],
-                ["print", "key", "line", "before", "after"],
-            )
-
-
-def _agreeing(own: str, other: str) -> str:
-    """SQL: how many lines agree, from the nearest on, before the first that doesn't."""
-    return (
-        f"aggregate(zip_with({own}, {other}, (x, y) -> x = y AND x <> 0), named_struct('n', 0, 'on', true),"
-        " (s, same) -> named_struct('n', s.n + int(s.on AND same), 'on', s.on AND same), s -> s.n)"
-    )
+            hashes, first, end = shortest_runs(line_hashes(text))
+            if len(hashes):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.view(np.int64)), pa.array(np.full(len(hashes), key, np.int64)), pa.array(first), pa.array(end)],
+                    ["hash", "key", "first", "end"],
+                )
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -94,33 +58,21 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     scratch = Scratch(docs.sparkSession, "lines")
     texts = docs.select(document_key(id_column).alias("key"), F.col(text_column).cast("string").alias("text"))
-    prints = scratch.keep(texts.mapInArrow(_fingerprints, "print long, key long, line long, before array<long>, after array<long>"))
-    first = scratch.keep(
-        prints.groupBy("print")
-        .agg(F.min(F.struct("key", "line", "before", "after")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1").select("print", "first")
+    runs = scratch.keep(texts.mapInArrow(_run_hashes, "hash long, key long, first long, end long"))
+    kept = scratch.keep(
+        runs.groupBy("hash").agg(F.min(F.struct("key", "first")).alias("kept"), F.count("*").alias("n"))
+        .where("n > 1").select("hash", "kept")
     )
     return (
-        prints.join(first, "print")
-        .where("(key, line) <> (first.key, first.line)")
-        .selectExpr(
-            "key",
-            f"line - {_agreeing('before', 'first.before')} AS first",
-            f"line + {GRAM_LINES} + {_agreeing('after', 'first.after')} AS end",
-        )
+        runs.join(kept, "hash").where("(key, first) <> (kept.key, kept.first)")
         .groupBy("key").agg(F.collect_set(F.struct("first", "end")).alias("runs"))
     )
 
 
 def _cut(text: bytes, runs: pa.Scalar) -> tuple[bytes, int]:
-    """Drop the lines of the runs that reach ``LEAST_RUN`` lines once stretches that touch are joined."""
+    """Drop the lines of the runs; returns the text and how many lines went."""
     lines = text.split(b"\n")
-    again = np.zeros(len(lines) + 1, np.int64)
-    for run in runs.as_py():
-        again[run["first"]] += 1
-        again[run["end"]] -= 1
-    edges = np.flatnonzero(np.diff(np.r_[0, np.cumsum(again) > 0, 0]))
-    gone = {line for a, b in edges.reshape(-1, 2).tolist() if b - a >= LEAST_RUN for line in range(a, b)}
+    gone = {line for run in runs.as_py() for line in range(run["first"], run["end"])}
     kept, at = [], 0
     for line in lines:
         if not line.strip():
@@ -135,12 +87,9 @@ def _cut(text: bytes, runs: pa.Scalar) -> tuple[bytes, int]:
 def remove_repeated_lines(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", counts: bool = False
 ) -> DataFrame:
-    """Delete runs of ``LEAST_RUN`` or more lines that occur earlier in the corpus.
+    """Delete runs of ``LEAST_LINES`` or more lines that occur earlier in the corpus.
 
-    A run is compared with the first place that holds each of its
-    fingerprints. Where that place stops agreeing and only a later copy goes
-    on, up to ``WINDOW_GRAMS - 1`` lines at the end of a run may stay. All rows
-    and columns stay; with ``counts``, ``n_lines`` (not blank) and
+    All rows and columns stay; with ``counts``, ``n_lines`` (not blank) and
     ``n_removed`` are added, or replaced if there are such columns. Null texts
     stay null; a text whose lines all go becomes empty or keeps its blank
     lines. Rows with the same id and text keep the same lines.

@@ -76,15 +76,26 @@ def test_repeated_runs_of_lines_go(docs, nothing):
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
 
 
-def test_line_windows_always_hold_a_fingerprint():
+def removed_by_plain_search(texts: list[str]) -> list[list[str]]:
+    """The lines that stay of each text, by comparing every run with all earlier ones."""
+    seen, out = {}, []
+    for doc_id, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                if end - start >= 3 and seen.setdefault(tuple(lines[start:end]), (doc_id, start)) != (doc_id, start):
+                    gone.update(range(start, end))
+        out.append([line for k, line in enumerate(lines) if k not in gone])
+    return out
+
+
+def test_removed_lines_equal_plain_search(spark):
     rng = random.Random(1)
-    for _ in range(200):
-        lines = [str(rng.randrange(4)).encode() for _ in range(rng.randrange(3, 30))]
-        hashes = line_dedup.line_hashes(b"\n".join(lines))
-        prints = dict(zip(line_dedup.winnow(hashes)[1].tolist(), line_dedup.winnow(hashes)[0].tolist(), strict=True))
-        for start in range(len(lines) - line_dedup.LEAST_RUN + 1):
-            run = hashes[start : start + line_dedup.LEAST_RUN]
-            assert set(line_dedup.winnow(run)[0].tolist()) & {p for at, p in prints.items() if start <= at}
+    texts = ["a\nb\nx", "a\nb\nc", "a\nb\nc"]  # the third repeats the second, not the first place of its first two lines
+    texts += ["\n".join(str(rng.randrange(5)) for _ in range(rng.randrange(1, 12))) for _ in range(150)]
+    out = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    kept = {r.doc_id: r.text.split("\n") if r.text else [] for r in out}
+    assert kept[2] == [] and [kept[k] for k in range(len(texts))] == removed_by_plain_search(texts)
 
 
 def test_fingerprints_and_groups_equal_plain_versions(docs, nothing):
