@@ -31,8 +31,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    return simhash_dedup.keep_one_per_group(docs)
+    """Keep the first document of each group of near copies; texts without words, whose lines all occur earlier, go."""
+    return simhash_dedup.keep_one_per_group(docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -83,7 +83,10 @@ def removed_by_plain_search(texts: list[str]) -> list[list[str]]:
         lines, gone = text.split("\n"), set()
         for start in range(len(lines)):
             for end in range(start + 1, len(lines) + 1):
-                if end - start >= 3 and seen.setdefault(tuple(lines[start:end]), (doc_id, start)) != (doc_id, start):
+                run = lines[start:end]
+                long = end - start >= 3 or len(words(" ".join(run))) >= 20
+                whole = len(run) == len(lines) and not long  # such short texts are compared with each other only
+                if (long or whole) and seen.setdefault((whole, *run), (doc_id, start)) != (doc_id, start):
                     gone.update(range(start, end))
         out.append([line for k, line in enumerate(lines) if k not in gone])
     return out
@@ -93,11 +96,20 @@ def test_removed_lines_equal_plain_search(spark):
     rng = random.Random(1)
     texts = ["a\nb\nx", "a\nb\nc", "a\nb\nc"]  # the third repeats the second, not the first place of its first two lines
     texts += ["\n".join(str(rng.randrange(5)) for _ in range(rng.randrange(1, 12))) for _ in range(150)]
+    phrase = lambda: " ".join([rng.choice("pq")] * rng.choice([1, 7, 13, 19, 20, 60]))
+    texts += ["\n".join(phrase() for _ in range(rng.randrange(1, 5))) for _ in range(150)]
     out = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     kept = {r.doc_id: r.text.split("\n") if r.text else [] for r in out}
     assert kept[2] == [] and [kept[k] for k in range(len(texts))] == removed_by_plain_search(texts)
 
 
+def test_long_lines_and_short_copies_go_at_any_run_length(spark):
+    long = " ".join(f"w{k}" for k in range(20))
+    texts = ["a\n" + long, "b\n" + long + "\nc", "short", "short", "d\nshort", "e\nf", "e\nf"]
+    out = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.text for r in sorted(out)] == [texts[0], "b\nc", "short", "", "d\nshort", "e\nf", ""]
+
+
 def test_fingerprints_and_groups_equal_plain_versions(docs, nothing):
     def plain(text: str | None) -> int:
         found = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
