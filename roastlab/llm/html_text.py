@@ -32,6 +32,8 @@ BLOCKS = APART | frozenset(
     "address article aside body caption center dd details dialog div dt fieldset figcaption footer form header hgroup"
     " html legend li main menu nav option section summary tr td th tbody thead tfoot search".split()
 )
+# What a head can hold; any other tag ends it, as does text.
+_IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
 _CELLS = frozenset(["td", "th"])
 _ROW_GROUPS = frozenset("tbody thead tfoot".split())
 # An opening tag closes the open elements named here, up to the scope after them.
@@ -93,19 +95,24 @@ def parse(page: str) -> Element:
             if open_elements[k].tag in scope:
                 return
 
+    def add_text(text: str) -> None:
+        if open_elements[-1].tag == "head" and text.strip(" \t\n\f\r"):
+            open_elements.pop()
+        open_elements[-1].children.append(text)
+
     at = 0
     while at < len(page):
         token = _TOKEN.search(page, at)
         end = token.start() if token else len(page)
         if end > at:
-            open_elements[-1].children.append(unescape(page[at:end]))
+            add_text(unescape(page[at:end]))
         if not token:
             break
         at = token.end()
         if not token[2]:
             continue  # a comment or a declaration
         if not token[4]:  # the page ends within the tag, which stays text
-            open_elements[-1].children.append(unescape(token[0]))
+            add_text(unescape(token[0]))
             break
         tag = token[2].lower()
         if token[1]:
@@ -113,6 +120,8 @@ def parse(page: str) -> Element:
             continue
         if tag == "html":
             continue
+        if open_elements[-1].tag == "head" and tag not in _IN_HEAD:
+            open_elements.pop()
         if tag in _CLOSES_P:
             close({"p"}, _P_SCOPE)
         if tag in IMPLIED_END:

@@ -87,6 +87,9 @@ PAGES = {
     "<title>t</title><script>'</p>'</script><div hidden>x</div><p style='display: none'>y</p><!-- z -->seen": "seen",
     "a<pre>  x\n   y</pre>b": "a\n\n  x\n   y\n\nb",
     "<div>a</div><div>b": "a\nb",
+    "<head><title>T</title><p>Text": "Text",
+    "<html><head> <meta charset=utf-8><style>x</style>\nText<p>more": "Text\n\nmore",
+    "<head><head><noscript><p>x</noscript><link href=y><img src=z>Text</head> more": "Text more",
     "< 3 and > 2": "< 3 and > 2",
     "<b>" * 5000 + "deep": "deep",
     "<p>open <a href='x": "open <a href='x",
