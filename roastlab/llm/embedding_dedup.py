@@ -2,9 +2,12 @@
 
 In each pass the vectors are ordered by a chain of random hashes, the signs of
 random projections, so that close vectors tend to share a long beginning. Each
-vector is compared with the next ``NEIGHBOURS`` in that order. The pairs that
-prove close enough link the vectors into components across all passes; links
-are then counted exactly inside each component.
+vector is compared with the next ``NEIGHBOURS`` in that order. In a dense
+cluster too many others lie between two close vectors, so each pass also
+measures how crowded every vector's place is, and the vectors that the passes
+don't serve well enough are compared with each other one by one. The pairs that
+prove close enough link the vectors into components; links are then counted
+exactly inside each component.
 """
 
 from __future__ import annotations
@@ -26,10 +29,12 @@ NEIGHBOURS = 128
 # Chance that a pair just close enough never meets in any pass.
 MISS_RATE = 1e-5
 _HASHES = 64
+# Most vectors of a block that is compared with others as a whole.
+_BLOCK = 2000
 
 
 def passes_for(rows: int, least_cosine: float = LEAST_COSINE) -> int:
-    """Passes after which a pair at the least cosine has met, up to ``MISS_RATE``.
+    """Passes after which a pair at the least cosine has met, up to ``MISS_RATE``, if vectors spread evenly over the hashes.
 
     Vectors that share enough hashes to leave ``NEIGHBOURS`` others between
     them meet; each hash parts the pair with the chance angle / pi. Half the
@@ -71,8 +76,36 @@ def _order_keys(passes: int):
     return keys
 
 
+def _joined(unit: np.ndarray, least_cosine: float) -> np.ndarray:
+    """For each vector the first one that it reaches over close pairs."""
+    close = unit @ unit.T >= least_cosine
+    np.fill_diagonal(close, True)
+    root = np.arange(len(unit))
+    while (lower := np.where(close, root, len(unit)).min(1)).tolist() != root.tolist():
+        root = lower
+    return root
+
+
+def _miss_chances(lists: np.ndarray, hashes: np.ndarray, least_cosine: float) -> np.ndarray:
+    """Log chance that a row isn't compared with a vector at the least cosine, for all but the outer ``NEIGHBOURS`` rows.
+
+    Whatever shares more hashes with a row than the rows ``NEIGHBOURS`` places
+    before and after it lies between these two, and is compared with it.
+    """
+    n = NEIGHBOURS
+    differ = np.unpackbits(hashes[n:] ^ hashes[:-n], axis=1)
+    shared = np.where(differ.any(1), differ.argmax(1), _HASHES) + 1
+    shared[(lists[n:] != lists[:-n]).any(1)] = 0
+    needed = np.maximum(shared[:-n], shared[n:])
+    meet = np.where(needed > _HASHES, 0.0, (1 - math.acos(min(least_cosine, 1.0)) / math.pi) ** needed)
+    return np.log(np.maximum(1 - meet, 1e-20))
+
+
 def _close_neighbours(least_cosine: float):
-    """Links that join what is close within each window of the sorted rows, not every pair."""
+    """Links that join what is close within each window of the sorted rows, not every pair.
+
+    Rows without ``b`` hold the log chance that ``a`` misses a close vector in this pass.
+    """
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
@@ -86,21 +119,41 @@ def _close_neighbours(least_cosine: float):
                 ids = rows["id"].slice(start, end - start).to_numpy()
                 unit = _matrix(rows["vector"].slice(start, end - start).combine_chunks())
                 for at in range(0, max(len(ids) - 1, 1), NEIGHBOURS):
-                    near = unit[at : at + 2 * NEIGHBOURS]
-                    close = near @ near.T >= least_cosine
-                    np.fill_diagonal(close, True)
-                    root = np.arange(len(near))
-                    while (lower := np.where(close, root, len(near)).min(1)).tolist() != root.tolist():
-                        root = lower
+                    root = _joined(unit[at : at + 2 * NEIGHBOURS], least_cosine)
                     found.append(np.stack([ids[at : at + 2 * NEIGHBOURS], ids[at + root]], 1))
             pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
             pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-            held = rows.slice(max(rows.num_rows - NEIGHBOURS, 0))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.nulls(len(pairs), pa.float64())], ["a", "b", "missed"]
+            )
+            if rows.num_rows > 2 * NEIGHBOURS:
+                hashes = np.frombuffer(b"".join(rows["hashes"].to_pylist()), np.uint8).reshape(len(lists), -1)
+                missed = _miss_chances(lists, hashes, least_cosine)
+                ids = rows["id"].to_numpy()[NEIGHBOURS:-NEIGHBOURS]
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.nulls(len(ids), pa.int64()), pa.array(missed)], ["a", "b", "missed"])
+            held = rows.slice(max(rows.num_rows - 2 * NEIGHBOURS, 0))
 
     return links
 
 
+def _links_among(crowded: DataFrame, least_cosine: float, scratch: Scratch) -> DataFrame:
+    """Links that join all close vectors of ``crowded`` with equal label and size; every two blocks meet in one task."""
+
+    def links(group: pa.Table) -> pa.Table:
+        ids = group["id"].to_numpy()
+        return pa.table({"a": ids, "b": ids[_joined(_matrix(group["vector"].combine_chunks()), least_cosine)]})
+
+    blocks = F.ceil(F.greatest(F.sqrt(F.count("*")) / 4, F.count("*") / _BLOCK)).cast("int")
+    sizes = scratch.keep(crowded.groupBy("label", "size").agg(blocks.alias("blocks")))
+    return (
+        crowded.join(sizes, ["label", "size"])
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("label", "size", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "vector")
+        .groupBy("label", "size", "low", "high").applyInArrow(links, "a long, b long").where("a <> b")
+    )
+
+
 def _count_links(least_cosine: float):
     """How many vectors of the other block each vector is linked to, copies counted."""
 
@@ -178,11 +231,18 @@ def near_duplicate_vectors(
     )
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["pass", "label", "size", "hashes", "id"]
-    links = keys.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(
-        _close_neighbours(least_cosine), "a long, b long"
+    found = scratch.keep(keys.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(
+        _close_neighbours(least_cosine), "a long, b long, missed double"
+    ))
+    scratch.drop(keys)
+    served = found.where("b IS NULL").groupBy(F.col("a").alias("id")).agg(F.sum("missed").alias("missed")).where(
+        F.col("missed") <= math.log(MISS_RATE)
     )
+    crowded = scratch.keep(
+        classes.select("id", F.col("label_hash").alias("label"), "size", "vector").join(served, "id", "left_anti")
+    )
+    links = found.where("b IS NOT NULL").select("a", "b").union(_links_among(crowded, least_cosine, scratch))
     groups = scratch.keep(connected_components(links, scratch))
-    scratch.drop(keys)
     linked = scratch.keep(_links_per_vector(classes, groups, least_cosine, scratch))
 
     copied = classes.where("copies > 1").select("label", "vector", F.col("id").alias("first"), "copies")

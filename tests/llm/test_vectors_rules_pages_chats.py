@@ -38,6 +38,21 @@ def test_vector_links_equal_all_pairs(spark):
     assert embedding_dedup.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_close_vectors_meet_in_a_dense_cluster(spark):
+    # 12,000 vectors at mutual cosine 0.965, and 300 more that are each at cosine 0.981 to one of them
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    centre = unit(rng.standard_normal(128))
+    around = lambda n: unit((x := rng.standard_normal((n, 128))) - np.outer(x @ centre, centre))
+    cluster = math.sqrt(0.965) * centre + math.sqrt(0.035) * around(12_000)
+    aside = around(300)
+    aside = unit(aside - np.sum(aside * cluster[:300], 1, keepdims=True) * cluster[:300])
+    vectors = np.concatenate([cluster, 0.981 * cluster[:300] + math.sqrt(1 - 0.981**2) * aside])
+    rows = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    groups = {r.vec_id: r.component_id for r in embedding_dedup.near_duplicate_vectors(rows).collect()}
+    assert all(groups[k] == groups[12_000 + k] for k in range(300))
+
+
 def test_binomial_test_is_exact(spark):
     cases = [(k, n) for n in (10, 400, 3000) for k in (0, 1, 3, 25)]
     got = spark.createDataFrame(cases, "k long, n long").select("k", "n", quality_rules.at_most(F.col("k"), F.col("n"), 0.01)).collect()
