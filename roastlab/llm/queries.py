@@ -63,8 +63,12 @@ def token_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | Non
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Training sequences packed from all documents, without copies or one source twice in a sequence."""
-    return packing.pack_documents(_table(spark, source_dir, "documents"))
+    """Training sequences packed from all documents, without near copies or one source twice in a sequence."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "source", F.xxhash64("doc_id", "text").alias("row"))
+    found = simhash_dedup.simhash_near_duplicates(docs, "row").groupBy("row").agg(F.min("component_id").alias("component_id"))
+    # texts without words have one fingerprint, but take no space and so conflict with nothing
+    group = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.col("component_id"))
+    return packing.pack_documents(docs.join(found, "row", "left").withColumn("near_copies", group), group_column="near_copies")
 
 
 def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:

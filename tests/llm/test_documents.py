@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from roastlab.llm import language_id, line_dedup, packing, simhash_dedup, substring_dedup
+from roastlab.llm import language_id, line_dedup, packing, queries, simhash_dedup, substring_dedup
 
 # Columns beyond the needed ones carry names that the operators use inside.
 SCHEMA = "doc_id long, text string, lang string, source string, key int, change string, starts int"
@@ -160,6 +160,16 @@ def test_packing_holds_every_word_once_without_conflicts(docs, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    text = " ".join(f"word{k}" for k in range(40))
+    texts = [text, text.replace("word7 ", "Word7 "), text + "\n", text, "other words", None, "", " "]
+    rows = [(k, t, f"s{k}") for k, t in enumerate(texts)]
+    spark.createDataFrame([*rows, rows[3]], "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    packed = queries.packed_sequences(spark, str(tmp_path)).collect()
+    assert sorted(d for r in packed for d in r.doc_ids) == [0, 1, 2, 3, 3, 4, 5, 6, 7]
+    assert all(len({0, 1, 2, 3} & set(r.doc_ids)) <= 1 for r in packed) and len(packed) == 5
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.best_fit([7, 6, 3, 3], [0, 0, 0, 0], 10) == [0, 1, 0, 1]
     assert packing.best_fit([7, 6, 3], [1, 0, 1], 10) == [0, 1, 1]
