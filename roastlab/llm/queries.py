@@ -18,8 +18,12 @@ from roastlab.llm import (
     quality_rules,
     simhash_dedup,
     substring_dedup,
+    token_counts,
 )
 
+# Tokens that one training context holds.
+CONTEXT_TOKENS = 2048
+
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
@@ -62,6 +66,22 @@ def token_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | Non
     )
 
 
+def token_totals(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: its size, its number of tokens, and whether it is too long for one training context.
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        counted = token_counts.count_tokens(_table(spark, source_dir, "documents").select("doc_id", "text"), file.read())
+    return counted.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+    )
+
+
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training sequences packed from all documents, without near copies or one source twice in a sequence."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text", "source", F.xxhash64("doc_id", "text").alias("row"))
