@@ -15,6 +15,7 @@ from roastlab.llm import (
     language_id,
     line_dedup,
     packing,
+    phrases,
     quality_rules,
     simhash_dedup,
     substring_dedup,
@@ -110,3 +111,8 @@ def judged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per web page: its visible text."""
     return html_text.extract_text(_table(spark, source_dir, "pages"))
+
+
+def set_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of each language whose words stick together most."""
+    return phrases.collocations(_table(spark, source_dir, "documents"))
