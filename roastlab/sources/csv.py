@@ -6,21 +6,21 @@ quotes doubled; NULL is an unquoted empty field and the empty string is
 fixed all-text column list; an unquoted empty field is NULL and a quoted
 empty field is the empty string (the reader's NULL marker is a fresh random
 text for each read, so no field is mistaken for it). A row with the wrong
-number of fields fails the read. Quoted fields may span lines, so each file is parsed
-as a whole (``multiLine``); inputs should be split into many files, which
-are read in parallel.
+number of fields fails the read. Many tasks read one file at once, although
+quoted fields may hold line breaks; see ``csv_records``.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from roastlab.schemas import RAW_COLUMNS, raw_schema
+from roastlab.schemas import raw_schema
+from roastlab.sources.csv_records import read_records
 
 CSV_WRITE_OPTIONS = {
-    "header": "true",
     "escape": '"',
     "quote": '"',
     "encoding": "UTF-8",
@@ -32,30 +32,44 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def csv_read_options() -> dict[str, str]:
-    """Reader options with a NULL marker made up for this read, which no text holds."""
-    return {
-        "header": "true",
-        "escape": '"',
-        "quote": '"',
-        "encoding": "UTF-8",
-        "multiLine": "true",
-        "mode": "FAILFAST",
-        "nullValue": f"null-{uuid.uuid4().hex}",
-        "enforceSchema": "true",
-    }
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a CSV file, or a folder of files, by position into the columns of a DDL schema.
+
+    A missing path fails at once; a row with the wrong number of fields fails
+    the first action that reads it.
+    """
+    options = {"escape": '"', "quote": '"', "mode": "FAILFAST", "nullValue": f"null-{uuid.uuid4().hex}"}
+    return read_records(spark, path).select(F.from_csv("record", schema, options).alias("row")).select("row.*")
 
 
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a source CSV file (or folder of files) of raw table ``table`` as all-text columns.
+    """Read a source CSV file (or folder of files) of raw table ``table`` as all-text columns."""
+    return read_csv(spark, path, ", ".join(f"{c.name} string" for c in raw_schema(table)))
 
-    A missing path fails at once; a row with the wrong number of fields fails
-    the first action that reads it. All columns are selected, so no column
-    pruning can hide a short row.
-    """
-    return spark.read.schema(raw_schema(table)).options(**csv_read_options()).csv(path).select(*RAW_COLUMNS[table])
 
+def write_csv(df: DataFrame, path: str, order: list[str] | None = None) -> int:
+    """Write ``df`` as one UTF-8 CSV file with a header, and return the number of its data rows.
+
+    Many tasks sort the rows by the ``order`` columns and turn them into text;
+    one task only puts the finished lines together, spilling to disk what does
+    not fit in memory. The file takes its name when it is complete, replacing
+    an earlier one in the same step.
+    """
+    spark, count = df.sparkSession, Observation()
+    line = F.to_csv(F.struct(*df.columns), CSV_WRITE_OPTIONS).alias("line")
+    lines = (df.orderBy(*order) if order else df).select(F.monotonically_increasing_id().alias("place"), line)
+    header = spark.createDataFrame([(-1, ",".join(df.columns))], lines.schema)
+    parts = f"{path}-{uuid.uuid4().hex}"
+    whole = lines.union(header).repartition(1).sortWithinPartitions("place").select("line")
+    whole.observe(count, F.count(F.lit(1)).alias("lines")).write.text(parts)
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as UTF-8 CSV part files with a header, in column order."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    folder = hadoop.Path(parts)
+    system = folder.getFileSystem(conf)
+    (part,) = system.globStatus(hadoop.Path(folder, "part-*"))
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    target = system.makeQualified(hadoop.Path(path))
+    hadoop.FileContext.getFileContext(target.toUri(), conf).rename(part.getPath(), target, overwrite)
+    system.delete(folder, True)
+    return count.get["lines"] - 1

@@ -122,12 +122,10 @@ def test_export_marts_csv_writes_every_row(spark, shop):
     out = tempfile.mkdtemp(prefix="roastlab-export-")
     counts = {r.mart: r.rows for r in export.export_marts_csv(spark, {n: m[n] for n in MART_NAMES}, out).collect()}
     assert counts == {n: m[n].count() for n in MART_NAMES}
-    files = [f for f in os.listdir(os.path.join(out, "daily_kpis")) if f.endswith(".csv")]
-    dates = []
-    for name in sorted(files):  # part files follow one another in the order of the key
-        with open(os.path.join(out, "daily_kpis", name)) as f:
-            assert f.readline().strip().split(",") == m["daily_kpis"].columns
-            dates += [line.split(",")[0] for line in f]
+    assert sorted(os.listdir(out)) == sorted(f for n in MART_NAMES for f in (f"{n}.csv", f".{n}.csv.crc"))
+    with open(os.path.join(out, "daily_kpis.csv")) as f:
+        assert f.readline().strip().split(",") == m["daily_kpis"].columns
+        dates = [line.split(",")[0] for line in f]
     assert dates == [str(r[0]) for r in m["daily_kpis"].select("metric_date").orderBy("metric_date").collect()]
 
 
@@ -142,7 +140,7 @@ def test_a_source_without_a_column_fails_before_anything_is_written(spark, shop)
 
 def test_csv_keeps_a_text_of_one_nul_character(spark):
     row = tuple("\0" if i == 1 else f"v{i}" for i in range(len(raw_schema("shop_products"))))
-    path = tempfile.mkdtemp(prefix="roastlab-csv-")
+    path = f"{tempfile.mkdtemp(prefix='roastlab-csv-')}/products.csv"
     write_csv(spark.createDataFrame([row], raw_schema("shop_products")), path)
     assert tuple(read_raw_csv(spark, path, "shop_products").first()) == row
 
