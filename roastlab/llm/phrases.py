@@ -33,7 +33,7 @@ from roastlab.llm.texts import by_size
 LEAST_COUNT = 30
 LONGEST = 4
 # Text whose phrases a task counts before it passes them on.
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 12 << 20
 # Bits of the bitmap of frequent pairs: 16 MB, whatever the corpus.
 PAIR_BITS = 27
 # Parts of fewer places are ordered by all their words at once.
@@ -60,16 +60,21 @@ class _Words:
         self.langs = sorted(set(langs))
         self.texts = list(number)
         self.words = np.concatenate([*found, np.zeros(LONGEST, np.int32)])
-        self.lang = np.repeat(np.searchsorted(self.langs, langs), sizes)
-        self.places = np.flatnonzero(self.words)
+        self.lang = np.repeat(np.searchsorted(self.langs, langs).astype(np.int32), sizes)
+        self.places = np.flatnonzero(self.words).astype(np.int32)
 
     def pair_hashes(self) -> np.ndarray:
         """For each place: a hash of its language, its word and the next one."""
         words = np.fromiter(map(xxh64_intdigest, self.texts), np.uint64, len(self.texts))
         langs = np.array([xxh64_intdigest(lang) for lang in self.langs], np.uint64)
-        both = (words[self.words[self.places]] * _MIX + langs[self.lang[self.places]]) * _MIX + words[self.words[self.places + 1]]
+        both = words[self.words[self.places]]
+        both *= _MIX
+        both += langs[self.lang[self.places]]
+        both *= _MIX
+        both += words[self.words[self.places + 1]]
         both ^= both >> np.uint64(29)
-        return both * _MIX
+        both *= _MIX
+        return both
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
