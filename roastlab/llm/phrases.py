@@ -33,7 +33,7 @@ from roastlab.llm.texts import by_size
 LEAST_COUNT = 30
 LONGEST = 4
 # Text whose phrases a task counts before it passes them on.
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 4 << 20
 # Bits of the bitmap of frequent pairs: 16 MB, whatever the corpus.
 PAIR_BITS = 27
 # Parts of fewer places are ordered by all their words at once.
@@ -83,8 +83,8 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
     for whole in batches:
         for batch in by_size(whole, "text", BATCH_BYTES):
             if held and size + batch.nbytes > BATCH_BYTES:
-                yield _read(held)
-                held, size = [], 0
+                words, held, size = _read(held), [], 0
+                yield words
             held.append(batch)
             size += batch.nbytes
     if held:
