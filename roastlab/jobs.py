@@ -12,18 +12,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from roastlab.operators import approx, attribution, audits, baskets, derive, funnel, marts, quality, reports, rollups
-from roastlab.plans import clean, dashboard, export, refresh
-from roastlab.plans.models import MART_NAMES, ShopModels
-from roastlab.session import new_work_dir, passing_work_dir, side_by_side
+from roastlab.plans import clean, dashboard, export, publish, refresh
+from roastlab.plans.models import MART_NAMES, STORED_MODELS, ShopModels
+from roastlab.session import new_work_dir, passing_work_dir
 from roastlab.sources.store import Warehouse
 
-# Models stored before many checks or exports run over them: the shared
-# upstream ones, then the marts. Staging models are cheap views over the raw
-# tables and stay unstored.
-SHARED_MODELS = ["order_line_items", "order_totals", "fct_orders"]
-STORED_MODELS = SHARED_MODELS + [name for name in MART_NAMES if name not in SHARED_MODELS]
-
-
 def _models(spark: SparkSession, source_dir: str) -> ShopModels:
     return ShopModels.from_dir(spark, source_dir)
 
@@ -40,12 +33,9 @@ def _over_stored_models(
 def store_marts(spark: SparkSession, source_dir: str, warehouse_dir: str) -> Warehouse:
     """Build the eight marts and store them as tables of the schema ``marts``."""
     warehouse = Warehouse(spark, warehouse_dir)
-    with passing_work_dir(spark, "shared-models") as folder:
-        models = _models(spark, source_dir).materialize(SHARED_MODELS, folder)
-        marts_built = {name: models[name] for name in MART_NAMES}
-        side_by_side(spark, lambda name: warehouse.store(marts_built[name], "marts", name), MART_NAMES)
+    publish.build_marts(warehouse, _models(spark, source_dir).raw)
     for name in MART_NAMES:
-        warehouse.attach("marts", name)
+        warehouse.publish("marts", name)
     return warehouse
 
 

@@ -51,13 +51,15 @@ def read_sources(spark: SparkSession, source_dir: str, source_format: str = "par
 
 def load_raw_sources(spark: SparkSession, source_dir: str, warehouse: Warehouse,
                      source_format: str = "parquet") -> DataFrame:
-    """Full refresh of the raw layer: overwrite the seven raw tables with the
-    sources' rows, text unchanged. Returns (table_name, rows) counted from the
-    stored tables."""
+    """Full refresh of the raw layer: replace the seven raw tables with the
+    sources' rows, text unchanged, once all seven are stored. Returns
+    (table_name, rows) counted from the stored tables."""
     sources = read_sources(spark, source_dir, source_format)
-    counts = []
     for table, df in sources.items():
-        stored = warehouse.write(df, RAW_LAYER, table)
+        warehouse.build(df, RAW_LAYER, table)
+    counts = []
+    for table in sources:
+        stored = warehouse.publish(RAW_LAYER, table)
         counts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(table).alias("table_name"), "rows"))
     out = counts[0]
@@ -87,7 +89,9 @@ class BuildResult:
 
 def build_and_test(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Warehouse) -> BuildResult:
     """Build the eighteen models from ``raw`` in dependency order, run each
-    model's checks after it is built, and skip models downstream of a failure."""
+    model's checks after it is built, and skip models downstream of a failure.
+    At the end, each stored model replaces its earlier rows if it and all that
+    it reads passed; readers of the others keep what they had."""
     result = BuildResult()
     built: dict[str, DataFrame] = dict(raw)
     failed_models: set[str] = set()
@@ -104,7 +108,7 @@ def build_and_test(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Wa
         if spec.layer == "staging":
             df = warehouse.publish_view(df, spec.name)
         else:
-            df = warehouse.write(df, spec.layer, spec.name)
+            df = warehouse.build(df, spec.layer, spec.name)
         built[spec.name] = df
         rows = df.count()
         result.statuses.append((spec.layer, spec.name, "built", rows))
@@ -116,6 +120,13 @@ def build_and_test(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Wa
             failures = [tuple(r) for r in quality.failed_checks(report).collect()]
             result.failed_checks.extend(failures)
             failed_models.update(f[0] for f in failures)
+
+    trusted = set(raw)
+    for spec in MODEL_SPECS:
+        if spec.name in built and spec.name not in failed_models and trusted.issuperset(spec.reads):
+            trusted.add(spec.name)
+            if spec.layer != "staging":
+                warehouse.publish(spec.layer, spec.name)
     return result
 
 

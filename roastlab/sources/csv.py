@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roastlab.schemas import raw_schema
+from roastlab.sources import files
 from roastlab.sources.csv_records import read_records
 
 CSV_WRITE_OPTIONS = {
@@ -62,14 +63,6 @@ def write_csv(df: DataFrame, path: str, order: list[str] | None = None) -> int:
     parts = f"{path}-{uuid.uuid4().hex}"
     whole = lines.union(header).repartition(1).sortWithinPartitions("place").select("line")
     whole.observe(count, F.count(F.lit(1)).alias("lines")).write.text(parts)
-
-    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
-    folder = hadoop.Path(parts)
-    system = folder.getFileSystem(conf)
-    (part,) = system.globStatus(hadoop.Path(folder, "part-*"))
-    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    overwrite[0] = hadoop.Options.Rename.OVERWRITE
-    target = system.makeQualified(hadoop.Path(path))
-    hadoop.FileContext.getFileContext(target.toUri(), conf).rename(part.getPath(), target, overwrite)
-    system.delete(folder, True)
+    files.replace_file(spark, files.only_part(spark, parts), path)
+    files.remove_own(spark, parts)
     return count.get["lines"] - 1

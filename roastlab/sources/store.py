@@ -1,10 +1,15 @@
 """The warehouse store: one folder per layer, one Parquet table per model.
 
-Layers are ``raw``, ``staging``, ``intermediate`` and ``marts``. Writing a
-model replaces the table the refresh owns; reading it back gives a plan that
-starts at the stored files, which cuts lineage and lets later models reuse
-the stored result instead of recomputing it. Each stored table is also known to
-SQL as ``layer.name``, so readers need no paths.
+Layers are ``raw``, ``staging``, ``intermediate`` and ``marts``. A table has two
+places, and a small file names the one that readers are served from. A build
+goes to the other place, so it can be checked, or can fail, while readers keep
+the last good rows; publishing it only changes the name in that file, in one
+step. The place left then holds the earlier rows until the next build, which
+gives running queries time to end.
+
+Reading a build back gives a plan that starts at the stored files, which cuts
+lineage and lets later models reuse the result instead of recomputing it. Each
+served table is also known to SQL as ``layer.name``, so readers need no paths.
 """
 
 from __future__ import annotations
@@ -13,6 +18,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roastlab.sources import files
+
+# The two places of a table, and the file that names the served one.
+PLACES = ("a", "b")
+SERVED = "_served"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -21,33 +32,59 @@ class Warehouse:
     spark: SparkSession
     root: str
 
-    def path(self, layer: str, name: str) -> str:
+    def _table(self, layer: str, name: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
+    def _served(self, layer: str, name: str) -> str | None:
+        return files.read_text(self.spark, f"{self._table(layer, name)}/{SERVED}")
+
+    def _build_place(self, layer: str, name: str) -> str:
+        return PLACES[self._served(layer, name) == PLACES[0]]
+
+    def is_served(self, layer: str, name: str) -> bool:
+        """Whether the table was ever published."""
+        return self._served(layer, name) is not None
+
+    def path(self, layer: str, name: str) -> str:
+        """The folder that readers of the table are served from."""
+        place = self._served(layer, name)
+        if place is None:
+            raise FileNotFoundError(f"no table {layer}.{name} was published in {self.root}")
+        return f"{self._table(layer, name)}/{place}"
+
+    def build(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Store ``df`` as the next state of a table and return the stored rows; readers don't see it yet."""
+        path = f"{self._table(layer, name)}/{self._build_place(layer, name)}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def publish(self, layer: str, name: str) -> DataFrame:
+        """Serve the last build of a table from now on, also under its SQL name; returns the table."""
+        files.write_text(self.spark, f"{self._table(layer, name)}/{SERVED}", self._build_place(layer, name))
+        return self.attach(layer, name)
+
     def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Replace table ``layer.name`` with ``df`` and return the stored table."""
-        self.store(df, layer, name)
-        self.attach(layer, name)
+        """Replace table ``layer.name`` with ``df`` once all its rows are stored, and return the table."""
+        self.build(df, layer, name)
+        self.publish(layer, name)
         return self.read(layer, name)
 
-    def store(self, df: DataFrame, layer: str, name: str) -> None:
-        """Replace the stored rows of a table, without telling SQL of it."""
-        df.write.mode("overwrite").parquet(self.path(layer, name))
-
     def attach(self, layer: str, name: str) -> DataFrame:
-        """Point the SQL table ``layer.name`` to the stored rows and return it.
+        """Point the SQL table ``layer.name`` to the served rows and return it.
 
         The table only refers to the files: replacing it touches none of them.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self._absolute(layer)}'")
-        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-        return self.spark.catalog.createTable(
-            f"{layer}.{name}", self._absolute(layer, name), source="parquet", schema=self.read(layer, name).schema)
-
-    def _absolute(self, *parts: str) -> str:
-        context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path("/".join([self.root.rstrip("/"), *parts]))
-        return path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toString()
+        rows, table = self.read(layer, name), f"{layer}.{name}"
+        location = files.qualified(self.spark, self.path(layer, name))
+        schema_folder = files.qualified(self.spark, f"{self.root.rstrip('/')}/{layer}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{schema_folder}'")
+        if self.spark.catalog.tableExists(table):
+            if self.spark.table(table).schema == rows.schema:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+                self.spark.catalog.refreshTable(table)
+                return self.spark.table(table)
+            self.spark.sql(f"DROP TABLE {table}")
+        return self.spark.catalog.createTable(table, location, source="parquet", schema=rows.schema)
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))

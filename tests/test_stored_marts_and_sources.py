@@ -72,6 +72,6 @@ def test_stored_marts_are_checked_as_they_are(spark, capsys, scratch_dir):
     warehouse = jobs.store_marts(spark, write_shop(spark, clean_tables()), scratch_dir)
     assert main(["check", "--warehouse", scratch_dir]) == 0
     assert main(["dashboard", "--warehouse", scratch_dir]) == 0
-    warehouse.read("marts", "fct_orders").limit(1).write.mode("append").parquet(os.path.join(scratch_dir, "marts", "fct_orders"))
+    warehouse.read("marts", "fct_orders").limit(1).write.mode("append").parquet(warehouse.path("marts", "fct_orders"))
     assert main(["check", "--warehouse", scratch_dir]) == 1
     assert "fct_orders.order_id:unique=1" in capsys.readouterr().err
