@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roastlab.operators import approx, attribution, audits, baskets, derive, funnel, marts, quality, reports, rollups
+from roastlab.operators import approx, attribution, audience, audits, baskets, derive, funnel, marts, quality, reports, rollups
 from roastlab.plans import clean, dashboard, export, publish, refresh
 from roastlab.plans.models import MART_NAMES, STORED_MODELS, ShopModels
 from roastlab.session import new_work_dir, passing_work_dir
@@ -389,6 +389,18 @@ def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     return rollups.customer_rfm(m.dim_customers, m.order_line_items)
 
 
+def rolling_audience(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct buyers and sessions of the trailing 7 and 30 days of every date.
+
+    Stores the daily bitmaps behind the counts as ``marts.audience_bitmaps``;
+    ``audience.audience_between`` counts any other period from them.
+    """
+    m = _models(spark, source_dir)
+    warehouse = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    bitmaps = warehouse.write(audience.audience_bitmaps(m.fct_orders, m.stage_web_events), "marts", "audience_bitmaps")
+    return audience.rolling_audience(bitmaps, audience.calendar(m.fct_orders, m.stage_web_events))
+
+
 def channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completed orders and revenue per month, by the channel of each order's first and last touch."""
     m = _models(spark, source_dir)
