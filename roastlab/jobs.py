@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roastlab.operators import approx, attribution, audience, audits, baskets, derive, funnel, marts, quality, reports, rollups
 from roastlab.plans import clean, dashboard, export, publish, refresh
-from roastlab.plans.models import MART_NAMES, STORED_MODELS, ShopModels
+from roastlab.plans.models import MART_NAMES, SHARED_MODELS, STORED_MODELS, ShopModels
 from roastlab.session import new_work_dir, passing_work_dir
 from roastlab.sources.store import Warehouse
 
@@ -273,7 +273,7 @@ def check_raw_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failure count of each of the 54 declared checks."""
-    return _over_stored_models(spark, source_dir, STORED_MODELS, quality.quality_report_for)
+    return _over_stored_models(spark, source_dir, SHARED_MODELS, quality.quality_report_for)
 
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:

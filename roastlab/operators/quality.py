@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roastlab import schemas as S
@@ -93,22 +93,15 @@ def _tagged(models: Models, pairs: list[tuple[str, str]], keep=None) -> DataFram
 
 
 def check_not_null(models: Models, pairs: list[tuple[str, str]] | None = None) -> DataFrame:
-    """NULL counts of the declared not-null columns (all 22 by default)."""
-    pairs = NOT_NULL_COLUMNS if pairs is None else pairs
+    """NULL counts of the declared not-null columns (all 22 by default), from one aggregate per model."""
     by_model: dict[str, list[str]] = {}
-    for m, c in pairs:
+    for m, c in NOT_NULL_COLUMNS if pairs is None else pairs:
         by_model.setdefault(m, []).append(c)
-    flags = _union([
-        models[m].select(F.lit(m).alias("model"), F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).isNull().alias("is_null")) for c in cols
-        ])).alias("f"))
-        for m, cols in by_model.items()
+    return _union([
+        models[m].agg(*(F.count_if(F.col(c).isNull()).alias(c) for c in columns)).select(F.lit(m).alias("model"), F.explode(F.array(*(
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_rows")) for c in columns))).alias("found")).select("model", "found.*")
+        for m, columns in by_model.items()
     ])
-    counts = flags.groupBy("model", F.col("f.column_name").alias("column_name")).agg(
-        F.count_if("f.is_null").alias("null_rows"))
-    declared = _declared(models, pairs)
-    return declared.join(counts, ["model", "column_name"], "left").select(
-        "model", "column_name", F.coalesce("null_rows", F.lit(0)).cast("long").alias("null_rows"))
 
 
 def check_unique(models: Models, pairs: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -150,66 +143,56 @@ def check_relationships(models: Models, refs: list[tuple[str, str, str, str]] |
         "model", "column_name", F.col("value").alias("orphan_value"), "rows")
 
 
-def _declared(models: Models, pairs: list[tuple[str, str]]) -> DataFrame:
-    """A small table of the declared (model, column_name) pairs being checked."""
-    spark = models[pairs[0][0]].sparkSession
-    return spark.createDataFrame(list(pairs), "model string, column_name string")
+def _any_negative(columns: list[str]) -> str:
+    return " OR ".join(f"{c} < 0" for c in columns)
+
+
+REVENUE_COLUMNS = ["total_items", "gross_revenue", "item_discount_amount", "voucher_amount", "total_discount_amount", "net_revenue"]
+KPI_COLUMNS = ["completed_orders", "purchasing_customers", "gmv", "net_revenue", "gross_margin", "units_sold", "sessions",
+               "average_order_value", "session_conversion_rate"]
+STOCK_COLUMNS = ["stock_on_hand", "stock_reserved", "available_stock", "reorder_point", "units_sold_30d", "avg_daily_units_30d",
+                 "estimated_days_of_cover"]
+SPEND_COLUMNS = ["spend_amount", "impressions", "clicks", "completed_orders", "net_revenue", "cost_per_click", "return_on_ad_spend",
+                 "customer_acquisition_cost"]
 
+MARGIN_FLOOR = -1_000_000_000
 
-def _any_true(preds: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, [F.coalesce(p, F.lit(False)) for p in preds])
+
+def impossible_kpis(margin_floor: int = MARGIN_FLOOR) -> str:
+    """What makes a day's figures impossible: anything negative, but for a margin above ``margin_floor``."""
+    return f"{_any_negative([c for c in KPI_COLUMNS if c != 'gross_margin'])} OR gross_margin < {margin_floor}"
+
+
+# Row checks: (model checked, check name, what makes a row fail). NULLs fail nothing.
+ROW_CHECKS = [
+    ("fct_orders", "check_order_revenue", f"{_any_negative(REVENUE_COLUMNS)} OR total_items = 0 "
+     "OR total_discount_amount > gross_revenue OR net_revenue > gross_revenue"),
+    ("daily_kpis", "check_daily_kpis", impossible_kpis()),
+    ("inventory_risk", "check_inventory", _any_negative(STOCK_COLUMNS)),
+    ("marketing_roi", "check_marketing_roi", _any_negative(SPEND_COLUMNS)),
+]
+_FAILS = {name: condition for _, name, condition in ROW_CHECKS}
 
 
 def check_order_revenue(orders_fact: DataFrame) -> DataFrame:
     """Orders with negative amounts, no items, or discounts or net above gross."""
-    c = F.col
-    bad = _any_true([
-        c("gross_revenue") < 0, c("item_discount_amount") < 0, c("voucher_amount") < 0,
-        c("total_discount_amount") < 0, c("net_revenue") < 0, c("total_items") <= 0,
-        c("total_discount_amount") > c("gross_revenue"), c("net_revenue") > c("gross_revenue"),
-    ])
-    return orders_fact.where(bad).select(
-        "order_id", "total_items", "gross_revenue", "item_discount_amount", "voucher_amount",
-        "total_discount_amount", "net_revenue",
-    )
+    return orders_fact.where(_FAILS["check_order_revenue"]).select("order_id", *REVENUE_COLUMNS)
 
 
-def check_daily_kpis(kpis: DataFrame, margin_floor: int = -1_000_000_000) -> DataFrame:
+def check_daily_kpis(kpis: DataFrame, margin_floor: int = MARGIN_FLOOR) -> DataFrame:
     """Days with negative counts, sales, sessions, order value or conversion,
     or a margin below ``margin_floor``."""
-    c = F.col
-    bad = _any_true([
-        c("completed_orders") < 0, c("purchasing_customers") < 0, c("gmv") < 0, c("net_revenue") < 0,
-        c("gross_margin") < margin_floor, c("units_sold") < 0, c("sessions") < 0,
-        c("average_order_value") < 0, c("session_conversion_rate") < 0,
-    ])
-    return kpis.where(bad).select(
-        "metric_date", "completed_orders", "purchasing_customers", "gmv", "net_revenue", "gross_margin",
-        "units_sold", "sessions", "average_order_value", "session_conversion_rate",
-    )
+    return kpis.where(impossible_kpis(margin_floor)).select("metric_date", *KPI_COLUMNS)
 
 
 def check_inventory(risk: DataFrame) -> DataFrame:
     """Products with negative stock, reorder point, sales or cover."""
-    cols = ["stock_on_hand", "stock_reserved", "available_stock", "reorder_point",
-            "units_sold_30d", "avg_daily_units_30d", "estimated_days_of_cover"]
-    return risk.where(_any_true([F.col(x) < 0 for x in cols])).select("product_id", *cols)
+    return risk.where(_FAILS["check_inventory"]).select("product_id", *STOCK_COLUMNS)
 
 
 def check_marketing_roi(roi: DataFrame) -> DataFrame:
     """Spend rows with negative spend, traffic, orders, revenue or ratios."""
-    cols = ["spend_amount", "impressions", "clicks", "completed_orders", "net_revenue",
-            "cost_per_click", "return_on_ad_spend", "customer_acquisition_cost"]
-    return roi.where(_any_true([F.col(x) < 0 for x in cols])).select("spend_date", "channel", *cols)
-
-
-# Row checks: (model checked, check name, check function).
-ROW_CHECKS = [
-    ("fct_orders", "check_order_revenue", check_order_revenue),
-    ("daily_kpis", "check_daily_kpis", check_daily_kpis),
-    ("inventory_risk", "check_inventory", check_inventory),
-    ("marketing_roi", "check_marketing_roi", check_marketing_roi),
-]
+    return roi.where(_FAILS["check_marketing_roi"]).select("spend_date", "channel", *SPEND_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -238,11 +221,26 @@ def declared_checks() -> list[Check]:
     return out
 
 
-def _failures_per_check(found: DataFrame, declared: DataFrame, check_name: str) -> DataFrame:
-    per = found.groupBy("model", "column_name").agg(F.count(F.lit(1)).alias("failures"))
-    return declared.join(per, ["model", "column_name"], "left").select(
-        "model", F.lit(check_name).alias("check_name"), "column_name",
-        F.coalesce("failures", F.lit(0)).cast("long").alias("failures"))
+# How the rows that a check collects count as failures: each row, each value,
+# each value of two or more rows, or each value that no parent has.
+_ROWS, _VALUES, _REPEATED, _ORPHANS = range(4)
+_COUNTED_AS = {"unique": _REPEATED, "accepted_values": _VALUES, "relationships": _ORPHANS}
+
+
+def _collected(check: Check) -> list[tuple[str, str, str, bool]]:
+    """What a check needs to know: (model, rows that matter, their value, whether they are parents), in SQL."""
+    model, column = check.model, check.column_name
+    if column is None:
+        return [(model, _FAILS[check.check_name], "NULL", False)]
+    if check.check_name == "not_null":
+        return [(model, f"{column} IS NULL", "NULL", False)]
+    if check.check_name == "unique":
+        return [(model, f"{column} IS NOT NULL", column, False)]
+    if check.check_name == "accepted_values":
+        (accepted,) = (vals for m, c, vals in ACCEPTED_VALUES if (m, c) == (model, column))
+        return [(model, f"{column} NOT IN ({', '.join(map(repr, accepted))})", column, False)]
+    ((parent, key),) = ((p, k) for m, c, p, k in RELATIONSHIPS if (m, c) == (model, column))
+    return [(model, f"{column} IS NOT NULL", column, False), (parent, f"{key} IS NOT NULL", key, True)]
 
 
 def quality_report_for(models: Models, checks: list[Check] | None = None) -> DataFrame:
@@ -251,41 +249,36 @@ def quality_report_for(models: Models, checks: list[Check] | None = None) -> Dat
     failures: NULL rows (not_null), values held by two or more rows
     (unique), distinct bad values (accepted_values), returned rows
     (relationships and the four row checks).
+
+    Each model is read once for all checks: a row gives one entry to every
+    check that it matters to, and one aggregation counts the entries of all
+    models per check and value. Parents and children of a reference meet there
+    too, so nothing is joined.
     """
     wanted = declared_checks() if checks is None else checks
-
-    def of(kind: str) -> list[tuple[str, str]]:
-        return [(c.model, c.column_name) for c in wanted if c.check_name == kind]
-
-    parts: list[DataFrame] = []
-    if of("not_null"):
-        parts.append(check_not_null(models, of("not_null")).select(
-            "model", F.lit("not_null").alias("check_name"), "column_name",
-            F.col("null_rows").alias("failures")))
-    if of("unique"):
-        declared = _declared(models, of("unique"))
-        parts.append(_failures_per_check(check_unique(models, of("unique")), declared, "unique"))
-    if of("accepted_values"):
-        picked = [a for a in ACCEPTED_VALUES if (a[0], a[1]) in set(of("accepted_values"))]
-        declared = _declared(models, of("accepted_values"))
-        parts.append(_failures_per_check(check_accepted_values(models, picked), declared, "accepted_values"))
-    if of("relationships"):
-        picked = [r for r in RELATIONSHIPS if (r[0], r[1]) in set(of("relationships"))]
-        declared = _declared(models, of("relationships"))
-        parts.append(_failures_per_check(check_relationships(models, picked), declared, "relationships"))
-    row_checks = [(m, name, fn) for m, name, fn in ROW_CHECKS if (m, None) in set(of(name))]
-    if row_checks:
-        flagged = _union([fn(models[m]).select(F.lit(m).alias("model"), F.lit(name).alias("check_name"))
-                          for m, name, fn in row_checks])
-        per = flagged.groupBy("model", "check_name").agg(F.count(F.lit(1)).alias("failures"))
-        declared = models[row_checks[0][0]].sparkSession.createDataFrame(
-            [(m, name) for m, name, _ in row_checks], "model string, check_name string")
-        parts.append(declared.join(per, ["model", "check_name"], "left").select(
-            "model", "check_name", F.lit(None).cast("string").alias("column_name"),
-            F.coalesce("failures", F.lit(0)).cast("long").alias("failures")))
-    report = _union(parts)
-    return report.select("model", "check_name", "column_name", "failures",
-                         (F.col("failures") == 0).alias("passed"))
+    entries: dict[str, list[str]] = {}
+    for number, check in enumerate(wanted):
+        counted_as = _COUNTED_AS.get(check.check_name, _ROWS)
+        for model, matters, value, is_parent in _collected(check):
+            entries.setdefault(model, []).append(
+                f"IF({matters}, named_struct('number', {number}, 'counted_as', {counted_as}, "
+                f"'value', CAST({value} AS STRING), 'is_parent', {is_parent}), NULL)")
+    rows = _union([
+        models[model].selectExpr(f"explode(array({', '.join(found)})) AS entry").where("entry IS NOT NULL").select("entry.*")
+        for model, found in entries.items()
+    ])
+    values = rows.groupBy("number", "counted_as", "value").agg(
+        F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("has_parent"))
+    failures = values.groupBy("number").agg(F.expr(f"""sum(CASE
+        WHEN counted_as = {_ROWS} THEN rows
+        WHEN counted_as = {_REPEATED} THEN CAST(rows > 1 AS BIGINT)
+        ELSE CAST(rows > 0 AND NOT has_parent AS BIGINT) END)""").alias("failures"))
+    declared = rows.sparkSession.createDataFrame(
+        [(k, c.model, c.check_name, c.column_name) for k, c in enumerate(wanted)],
+        "number int, model string, check_name string, column_name string")
+    count = F.coalesce("failures", F.lit(0)).cast("long")
+    return declared.join(failures, "number", "left").select(
+        "model", "check_name", "column_name", count.alias("failures"), (count == 0).alias("passed"))
 
 
 def mart_report(marts: Models) -> DataFrame:
