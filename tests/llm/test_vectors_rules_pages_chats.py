@@ -109,6 +109,14 @@ PAGES = {
     "<b>" * 5000 + "deep": "deep",
     "<p>open <a href='x": "open <a href='x",
     "<p title=\"it's > 1\">a<p title='>b": "a\n\nb",
+    "<i>" * 1000 + "<div hidden>secret</div><table><tr><td>a long one<td>b<tr><td>c<td>d</table>": "a long one  b\nc           d",
+    "<div>" * 1000 + "<p style='display:none'>secret</p>seen": "seen",
+    "<table>" + "<tr><td><table>" * 300 + "<tr><td>in<td>side": "in  side",
+    "<table><tr><td colspan=2>both<td>z<tr><td>a<td>b<td>c</table>": "both  z\na  b  c",
+    "<table><tr><td rowspan=2>tall<td>x<tr><td>y<tr><td>end<td>z</table>": "tall  x\n      y\nend   z",
+    "<div style='visibility: hidden'>no<b style='visibility:visible'>yes</b>no</div>": "yes",
+    "<style>/* .c {display:none} */ .a, #b { display: none } @media print { .c {display:none} }</style><p class='x a'>1<p id=b>2<p class=c>3": "3",
+    "<style>.a{display:none}</style><p class=a style='display:block'>1": "1",
 }
 
 
@@ -117,6 +125,14 @@ def test_page_layout(page):
     assert html_text.visible_text(page) == PAGES[page]
 
 
+def test_text_stays_in_proportion_to_the_page():
+    words = "word " * 10_000
+    page = f"<table><tr><td>{words}<td>x" + "<tr><td>a<td>b" * 1000 + "<tr>" + "<td>c" * 500 + "<td>" + "d<br>" * 500 + "</table>"
+    text = html_text.visible_text(page)
+    assert len(text) < 4 * len(page) and text.split().count("word") == 10_000 and text.split().count("d") == 500
+    assert len(html_text.visible_text("<ul><li>x" * 5000)) < 5000 * 70
+
+
 def test_long_pages_of_unfinished_tags_stay_text():
     page = "<a" * 20_000  # the search must not go over the rest of the page again for every tag
     assert html_text.visible_text(page) == page
