@@ -62,6 +62,22 @@ def _letter_scripts() -> np.ndarray:
     return table
 
 
+@lru_cache(maxsize=1)
+def _marks() -> np.ndarray:
+    """Whether each code point is a mark that stands on a letter, such as an accent."""
+    return np.array([unicodedata.category(chr(c))[0] == "M" for c in range(sys.maxunicode + 1)])
+
+
+def _without_bare_marks(codes: np.ndarray, scripts: np.ndarray) -> np.ndarray:
+    """The scripts of letters, with 0 for runs that hold marks but no letter."""
+    at, marks = np.flatnonzero(scripts), _marks()[codes]
+    if marks.any():
+        first = np.flatnonzero(np.diff(at, prepend=-2) > 1)
+        bare = np.logical_and.reduceat(marks[at], first)
+        scripts[at[np.repeat(bare, np.diff(np.r_[first, len(at)]))]] = 0
+    return scripts
+
+
 def _parts(batches: Iterator[pa.RecordBatch], text_column: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from by_size(batch, text_column, BATCH_BYTES)
@@ -85,7 +101,7 @@ def _words(texts: list[str | None]) -> _Words:
     if len(lowered) != len(joined):  # a few letters become two when lowered
         lowered = "".join(low if len(low := c.lower()) == 1 else c for c in joined)
     codes = np.frombuffer(lowered.encode("utf-32-le", "surrogatepass"), np.uint32)
-    scripts = _letter_scripts()[codes]
+    scripts = _without_bare_marks(codes, _letter_scripts()[codes])
     at = np.flatnonzero(scripts)
     letters = np.where(scripts > 0, codes, np.uint32(0))
     mixed = np.uint32(0x9E3779B1) * letters
@@ -180,20 +196,26 @@ def _best_path(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.nda
 def _labelled(texts: list[str | None], model: LanguageModel, penalty: float) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Main language, its share of the letters, and the spans of each text."""
     words, n, known = _words(texts), len(texts), len(model.languages)
-    letters = np.zeros((n, known + 1))
+    letters = np.zeros((n, known + 1))  # by language, and in scripts that no language uses
+    closest = np.zeros((n, known))  # by the least unlikely language, whatever the script
     text = np.repeat(np.arange(n), words.counts)
     path = np.full(len(text), known)
     if known and len(text):
         path = _best_path(_word_scores(words, model), words.counts, penalty)
-        np.add.at(letters, (text, path), np.diff(np.r_[words.first, len(words.cells)]))
-    main, total = letters.argmax(1), letters.sum(1)
+        sizes = np.diff(np.r_[words.first, len(words.cells)])
+        np.add.at(closest, (text, path), sizes)
+        path[~model.scripts[words.scripts[words.first]].any(1)] = known
+        np.add.at(letters, (text, path), sizes)
+    total, own = letters.sum(1), letters[:, :known]
+    main = np.where(own.any(1), own.argmax(1), closest.argmax(1)) if known else np.zeros(n, np.intp)
     names = np.array([*model.languages, UNKNOWN], object)
     new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(path, prepend=-1) != 0))
     spans = pa.StructArray.from_arrays(
         [pa.array(words.begin[new], pa.int32()), pa.array(names[path[new]], pa.string())], ["start", "lang"]
     )
     offsets = pa.array(np.searchsorted(text[new], np.arange(n + 1)), pa.int32())
-    return names[np.where(total > 0, main, known)], letters.max(1) / np.maximum(total, 1), pa.ListArray.from_arrays(offsets, spans)
+    score = own.max(1, initial=0) / np.maximum(total, 1)
+    return names[np.where(closest.any(1), main, known)], score, pa.ListArray.from_arrays(offsets, spans)
 
 
 def identify_languages(
@@ -208,7 +230,8 @@ def identify_languages(
     Returns one row per input row: the id column, ``lang_pred`` (the language
     of most letters; ``und`` for a text that is null or has no letters, or if
     the model knows no language), ``score`` (that language's share of the
-    letters, 0 to 1) and ``spans``, an array of (start, lang) with the place in
+    letters, 0 to 1; words in a script that no known language uses lower it and
+    are ``und`` among the spans) and ``spans``, an array of (start, lang) with the place in
     characters where each span begins. Repeated rows stay repeated.
     """
 

@@ -89,8 +89,10 @@ def pack_documents(
     ``n_words``, ``doc_ids``, ``pieces`` (doc_id, first_word, n_words, in the
     order of the text) and ``text``, the pieces with a blank line between.
 
-    Every row is packed, repeated rows each time; null and empty texts take no
-    space. Null sources and groups conflict with nothing.
+    Every row with words is packed, repeated rows each time. Null texts and
+    others without words take no space and conflict with nothing: they join a
+    sequence of their shard, and never make one of their own. Null sources and
+    groups conflict with nothing.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     shards = 1 + (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // SHARD_BYTES
@@ -107,7 +109,8 @@ def pack_documents(
             key=lambda row: (row[0] is None, row[0] or 0, row[3]),
         )
         items = [(doc, source, copies, *piece) for doc, source, copies, text in rows for piece in _pieces(text, capacity)]
-        places = best_fit([x[4] for x in items], _bitmaps([x[1] for x in items], [x[2] for x in items]), capacity)
+        conflicts = _bitmaps(*([x[k] if x[4] else None for x in items] for k in (1, 2)))
+        places = best_fit([x[4] for x in items], conflicts, capacity)
         held: dict[int, list] = {}
         for item, place in zip(items, places, strict=True):
             held.setdefault(place, []).append(item)
@@ -121,7 +124,7 @@ def pack_documents(
                     "pieces": [{"doc_id": x[0], "first_word": x[3], "n_words": x[4]} for x in inside],
                     "text": SEPARATOR.join(x[5].decode() for x in inside if x[4]),
                 }
-                for place, inside in held.items()
+                for place, inside in held.items() if any(x[4] for x in inside)
             ],
             schema=_SEQUENCES,
         )

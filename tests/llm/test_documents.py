@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -149,7 +151,7 @@ def test_packing_holds_every_word_once_without_conflicts(docs, nothing):
     pieces = {}
     for row in out:
         assert row.n_words == sum(p.n_words for p in row.pieces) <= 50 and len(words(row.text)) == row.n_words
-        held = [sources[d] for d in row.doc_ids if sources[d] is not None]
+        held = [sources[p.doc_id] for p in row.pieces if p.n_words and sources[p.doc_id] is not None]
         assert len(held) == len(set(held))
         for p in row.pieces:
             pieces.setdefault(order(p.doc_id), []).append(p.n_words)
@@ -160,6 +162,28 @@ def test_packing_holds_every_word_once_without_conflicts(docs, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_texts_without_words_make_no_sequence(spark):
+    schema = "doc_id long, text string, source string"
+    empty = [(k, t, "a") for k, t in enumerate([None, "", " ", "\n", "", " "])]
+    assert packing.pack_documents(spark.createDataFrame(empty, schema)).count() == 0
+    (row,) = packing.pack_documents(spark.createDataFrame([*empty, (9, "some words", "a")], schema)).collect()
+    assert sorted(row.doc_ids) == [0, 1, 2, 3, 4, 5, 9] and (row.n_words, row.text) == (2, "some words")
+
+
+def test_best_fit_equals_a_plain_search_over_all_bins():
+    rng = random.Random(8)
+    lengths, conflicts = [rng.randrange(1, 60) for _ in range(300)], [1 << rng.randrange(12) | 1 << rng.randrange(12, 90) for _ in range(300)]
+    found, bins = packing.best_fit(lengths, conflicts, 100), []
+    for item in sorted(range(300), key=lambda i: -lengths[i]):
+        fits = [b for b in bins if b[0] >= lengths[item] and not b[1] & conflicts[item]]
+        place = bins[found[item]] if found[item] < len(bins) else None
+        assert (place[0] == min(fits)[0] and place in fits) if fits else place is None
+        if place is None:
+            bins.append(place := [100, 0])
+        place[0] -= lengths[item]
+        place[1] |= conflicts[item]
+
+
 def test_near_copies_are_packed_apart(spark, tmp_path):
     text = " ".join(f"word{k}" for k in range(40))
     texts = [text, text.replace("word7 ", "Word7 "), text + "\n", text, "other words", None, "", " "]
@@ -192,6 +216,26 @@ def test_languages_are_learned_and_spans_found(spark, nothing):
     assert by_id[1].score == pytest.approx(0.6) and [tuple(s) for s in by_id[1].spans] == [(0, "aa"), (mixed.index(".") + 2, "bb")]
     assert language_id.identify_languages(nothing, language_id.fit(nothing)).count() == 0
 
+    odd = [(1, "\u0301 12"), (2, "\u10d2\u10d4 " * 9), (3, "\u10d2" * 10 + " " + say("abcde", 2)), (4, "a\u0301bcd " * 5)]
+    rows = spark.createDataFrame(odd, "doc_id long, text string")
+    by_id = {r.doc_id: r for r in language_id.identify_languages(rows, model).collect()}
+    assert by_id[1].lang_pred == "und"  # an accent on nothing is no letter
+    assert by_id[2].lang_pred in known and by_id[2].score == 0 and [s.lang for s in by_id[2].spans] == ["und"]
+    assert (by_id[3].lang_pred, by_id[3].score, by_id[4].lang_pred) == ("aa", pytest.approx(0.5), "aa")
+    assert sorted(r.doc_id for r in language_id.keep_identified(rows, model).collect()) == [3, 4]
+
+
+def test_best_path_equals_a_plain_search():
+    rng = np.random.default_rng(4)
+    counts = np.array([0, 1, 6, 3, 0, 5])
+    scores = rng.normal(size=(counts.sum(), 3)).astype(np.float32)
+    found, end = language_id._best_path(scores, counts, 1.5), np.cumsum(counts)
+    for begin, end in zip(end - counts, end, strict=True):
+        own = scores[begin:end].astype(float)
+        value = lambda path: sum(own[k, c] - 1.5 * (k > 0 and c != path[k - 1]) for k, c in enumerate(path))
+        best = max(map(value, product(range(3), repeat=len(own))))
+        assert value(found[begin:end].tolist()) == pytest.approx(best)
+
 
 def test_held_out_documents_are_identified(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
