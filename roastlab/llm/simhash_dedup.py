@@ -122,8 +122,13 @@ def keep_one_per_group(
 ) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest id stays.
 
-    Rows with a null id stay. Documents that share the smallest id all stay.
+    Rows with a null id stay. Of rows that repeat an id and its text one stays.
     """
     found = simhash_near_duplicates(docs, id_column, text_column, shingle_words, max_bits)
     copies = found.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
-    return docs.join(copies, id_column, "left_anti").select(docs.columns)
+    kept = docs.join(copies, id_column, "left_anti").select(docs.columns)
+    repeated = found.where(F.col(id_column).isNotNull()).groupBy(id_column).agg(F.count("*").alias("rows")).where("rows > 1").select(id_column)
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, id_column, "left_semi").dropDuplicates([id_column, text_column])
+    return kept.join(repeated, id_column, "left_anti").unionByName(once)

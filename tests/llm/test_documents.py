@@ -145,6 +145,13 @@ def test_ball_hashing_links_long_chains(spark):
     assert links == {frozenset(x) for x in zip(chain, chain[1:], strict=False)}
 
 
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(f"word{k}" for k in range(60))
+    rows = [(1, text, "a"), (1, text, "a"), (2, text + " ", "b"), (3, "quite another text", "c"), (3, "of the same id as one more", "c"), (None, text, "d")]
+    kept = simhash_dedup.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[3], rows[4], rows[5]], key=str)
+
+
 def test_packing_holds_every_word_once_without_conflicts(docs, nothing):
     out = packing.pack_documents(docs, capacity=50).collect()
     sources = {r[0]: r[3] for r in corpus()}
