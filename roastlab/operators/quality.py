@@ -281,6 +281,24 @@ def quality_report_for(models: Models, checks: list[Check] | None = None) -> Dat
         "model", "check_name", "column_name", count.alias("failures"), (count == 0).alias("passed"))
 
 
+def watched(model: str) -> dict[str, str]:
+    """Aggregates, in SQL, that tell the failures of a model's not-null and row checks while its rows pass by."""
+    nulls = {f"not_null {c}": f"count_if({c} IS NULL)" for m, c in NOT_NULL_COLUMNS if m == model}
+    return nulls | {name: f"count_if({fails})" for m, name, fails in ROW_CHECKS if m == model}
+
+
+def seen_failures(model: str, seen: Mapping[str, int], checks: list[Check]) -> tuple[list[tuple], list[Check]]:
+    """The checks that failed by the ``watched`` aggregates of a model, as ``failed_checks`` has them, and the checks still to run."""
+    failures, left = [], []
+    for check in checks:
+        count = seen.get(f"not_null {check.column_name}" if check.check_name == "not_null" else check.check_name) if check.model == model else None
+        if count is None:
+            left.append(check)
+        elif count:
+            failures.append((check.model, check.check_name, check.column_name, count))
+    return failures, left
+
+
 def mart_report(marts: Models) -> DataFrame:
     """The declared checks of the marts, over the marts as they are given."""
     return quality_report_for(marts, [c for c in declared_checks() if c.reads() <= set(marts)])

@@ -105,21 +105,23 @@ def build_and_test(spark: SparkSession, raw: dict[str, DataFrame], warehouse: Wa
             result.statuses.append((spec.layer, spec.name, "skipped", None))
             continue
         df = spec.build(*[built[r] for r in spec.reads])
+        watched = quality.watched(spec.name)
         if spec.layer == "staging":
             df = warehouse.publish_view(df, spec.name)
+            seen = df.agg(*(F.expr(sql).alias(name) for name, sql in ({"rows": "count(1)"} | watched).items())).first().asDict()
         else:
-            df = warehouse.build(df, spec.layer, spec.name)
+            df, seen = warehouse.build_watched(df, spec.layer, spec.name, watched)
         built[spec.name] = df
-        rows = df.count()
-        result.statuses.append((spec.layer, spec.name, "built", rows))
+        result.statuses.append((spec.layer, spec.name, "built", seen["rows"]))
 
         ready = [c for c in pending if c.reads() <= set(built)]
         pending = [c for c in pending if c not in ready]
+        failures, ready = quality.seen_failures(spec.name, seen, ready)
         if ready:
             report = quality.quality_report_for(built, ready)
-            failures = [tuple(r) for r in quality.failed_checks(report).collect()]
-            result.failed_checks.extend(failures)
-            failed_models.update(f[0] for f in failures)
+            failures += [tuple(r) for r in quality.failed_checks(report).collect()]
+        result.failed_checks.extend(failures)
+        failed_models.update(f[0] for f in failures)
 
     trusted = set(raw)
     for spec in MODEL_SPECS:

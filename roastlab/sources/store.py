@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from roastlab.sources import files
 
@@ -54,9 +55,15 @@ class Warehouse:
 
     def build(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Store ``df`` as the next state of a table and return the stored rows; readers don't see it yet."""
+        return self.build_watched(df, layer, name, {})[0]
+
+    def build_watched(self, df: DataFrame, layer: str, name: str, watched: dict[str, str]) -> tuple[DataFrame, dict[str, int]]:
+        """``build``, with aggregates over the rows as they are written: those ``watched``, given in SQL, and ``rows``."""
         path = f"{self._table(layer, name)}/{self._build_place(layer, name)}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        seen = Observation()
+        wanted = {"rows": "count(1)"} | watched
+        df.observe(seen, *(F.expr(sql).alias(name) for name, sql in wanted.items())).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path), seen.get
 
     def publish(self, layer: str, name: str) -> DataFrame:
         """Serve the last build of a table from now on, also under its SQL name; returns the table."""

@@ -111,7 +111,7 @@ def test_build_on_clean_data_builds_and_stores_everything(spark, clean_shop):
     result = refresh.build_and_test_models(spark, clean_shop, wh)
     assert result.ok, result.failed_checks
     assert [s[2] for s in result.statuses] == ["built"] * 18
-    stored = spark.read.parquet(os.path.join(wh, "marts", "daily_kpis"))
+    stored = Warehouse(spark, wh).read("marts", "daily_kpis")
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, jobs.daily_kpis(spark, clean_shop).collect()))
     again = refresh.build_and_test_models(spark, clean_shop, wh)
     assert again.statuses == result.statuses

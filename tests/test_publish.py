@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from roastlab import jobs
+from roastlab.operators import quality
 from roastlab.plans import publish, refresh
 from roastlab.plans.models import MART_NAMES, ShopModels
 from roastlab.sources.raw import read_raw_tables
@@ -75,3 +77,14 @@ def test_a_build_that_fails_half_way_is_never_served(spark, scratch_dir):
     assert warehouse.read("raw", "numbers").count() == spark.table("raw.numbers").count() == 5
     warehouse.write(spark.range(3).selectExpr("id", "id AS again"), "raw", "numbers")
     assert spark.table("raw.numbers").columns == ["id", "again"]
+
+
+def test_checks_seen_while_writing_equal_the_report(spark, scratch_dir, bad_night):
+    checks = [c for c in quality.declared_checks() if c.check_name == "not_null" or c.column_name is None]
+    fact = bad_night.fct_orders.withColumn("customer_id", F.expr("nullif(customer_id, 'C4')"))
+    stored, seen = Warehouse(spark, scratch_dir).build_watched(fact, "marts", "fct_orders", quality.watched("fct_orders"))
+    own = [c for c in checks if c.model == "fct_orders"]
+    failures, left = quality.seen_failures("fct_orders", seen, checks)
+    expected = quality.failed_checks(quality.quality_report_for({"fct_orders": stored}, own)).collect()
+    assert sorted(failures, key=str) == sorted(map(tuple, expected), key=str) and len(failures) == 2
+    assert len(left) == len(checks) - len(own) and seen["rows"] == stored.count()
