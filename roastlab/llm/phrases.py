@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -36,6 +37,8 @@ LONGEST = 4
 BATCH_BYTES = 4 << 20
 # Bits of the bitmap of frequent pairs: 16 MB, whatever the corpus.
 PAIR_BITS = 27
+# Shares in which the phrases of a language are ranked first.
+SHARES = 64
 # Parts of fewer places are ordered by all their words at once.
 SMALL_PART = 1 << 15
 
@@ -50,22 +53,26 @@ class _Words:
     """The words of one batch as numbers: 0 parts pieces, others count from 1."""
 
     def __init__(self, langs: list[str], texts: list[bytes]):
-        number: dict[bytes, int] = {b".": 0}
-        found, sizes = [], []
-        for text in texts:
-            words = text.translate(_PLAIN).replace(b".", b" . ").split()
-            words.append(b".")
-            found.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.int32, len(words)))
-            sizes.append(len(words))
+        # one row of bytes, with a mark before and after every text
+        whole = np.frombuffer(b".".join([b"", *texts, b""]).translate(_PLAIN), np.uint8)
+        mark, inside = whole == ord("."), (whole != ord(" ")) & (whole != ord("\t"))
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1] | mark[:-1] | mark[1:]
+        begins = np.flatnonzero(begins)
+        offsets = np.r_[np.cumsum(inside, dtype=np.int32)[begins] - 1, np.count_nonzero(inside)].astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(whole[inside])]
+        numbered = pa.Array.from_buffers(pa.binary(), len(begins), buffers).dictionary_encode()  # in order of appearance: the mark is 0
+        ends = np.cumsum([1, *(len(text) + 1 for text in texts)])
+        sizes = np.diff(np.searchsorted(begins, ends))
         self.langs = sorted(set(langs))
-        self.texts = list(number)
-        self.words = np.concatenate([*found, np.zeros(LONGEST, np.int32)])
+        self.texts = numbered.dictionary
+        self.words = np.r_[numbered.indices.to_numpy()[1:], np.zeros(LONGEST, np.int32)]
         self.lang = np.repeat(np.searchsorted(self.langs, langs).astype(np.int32), sizes)
         self.places = np.flatnonzero(self.words).astype(np.int32)
 
     def pair_hashes(self) -> np.ndarray:
         """For each place: a hash of its language, its word and the next one."""
-        words = np.fromiter(map(xxh64_intdigest, self.texts), np.uint64, len(self.texts))
+        words = np.fromiter(map(xxh64_intdigest, self.texts.to_numpy(zero_copy_only=False)), np.uint64, len(self.texts))
         langs = np.array([xxh64_intdigest(lang) for lang in self.langs], np.uint64)
         both = words[self.words[self.places]]
         both *= _MIX
@@ -101,9 +108,9 @@ def _count_words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in _batches(batches):
         words, lang = batch.words[batch.places].astype(np.int64), batch.lang[batch.places]
         found, counts = np.unique(words * len(batch.langs) + lang, return_counts=True)
-        of_lang = np.array(batch.langs, object)[found % len(batch.langs)]
-        texts = np.array(batch.texts, object)[found // len(batch.langs)]
-        yield _counted(pa.array(of_lang, pa.string()), pa.array(texts, pa.binary()).cast(pa.string()), None, counts)
+        of_lang = pa.array(batch.langs, pa.string()).take(pa.array(found % max(len(batch.langs), 1)))
+        texts = batch.texts.take(pa.array(found // max(len(batch.langs), 1)))
+        yield _counted(of_lang, texts.cast(pa.string()), None, counts)
         hashes = batch.pair_hashes()[batch.words[batch.places + 1] > 0]
         found, counts = np.unique(hashes, return_counts=True)
         yield _counted(None, None, pa.array(found.view(np.int64)), counts)
@@ -153,7 +160,7 @@ def _count_phrases(frequent_pairs):
                 columns.append(np.where(goes_on, batch.words[places + k], 0))
             order = sort_places(columns, np.arange(len(places)))
             columns = [c[order] for c in columns]
-            texts, new = np.array(batch.texts, object), np.zeros(len(order), bool)
+            langs, new = pa.array(batch.langs, pa.string()), np.zeros(len(order), bool)
             new[:1] = True
             for size, column in enumerate(columns):
                 new[1:] |= column[1:] != column[:-1]
@@ -162,11 +169,11 @@ def _count_phrases(frequent_pairs):
                 first = np.flatnonzero(new)
                 counts = np.diff(np.r_[first, len(order)])
                 first, counts = first[column[first] > 0], counts[column[first] > 0]
-                phrases = map(b" ".join, zip(*(texts[c[first]] for c in columns[1 : size + 1]), strict=True))
+                phrases = pc.binary_join_element_wise(*(batch.texts.take(pa.array(c[first])) for c in columns[1 : size + 1]), b" ")
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.array(batch.langs, object)[columns[0][first]], pa.string()),
-                        pa.array(phrases, pa.binary()).cast(pa.string()),
+                        langs.take(pa.array(columns[0][first])),
+                        phrases.cast(pa.string()),
                         pa.array(np.full(len(first), size), pa.int32()),
                         pa.array(counts, pa.int64()),
                     ],
@@ -244,7 +251,11 @@ def collocations(docs: DataFrame, top: int = 2000, text_column: str = "text", la
     single = seen.where("word IS NOT NULL").select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), F.col("n").alias("a"))
     scored = _cuts(phrases, single.union(phrases)).join(_inside_longer(phrases), ["lang", "phrase"], "left")
     alone = scored.where("longer IS NULL OR 100 * longer < 80 * a")
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # The best of a language are among the best of each share of its phrases, so no task sorts a whole language.
+    share = F.pmod(F.xxhash64("phrase"), F.lit(SHARES))
+    alone = alone.withColumn("place", F.row_number().over(Window.partitionBy("lang", share).orderBy(*order))).where(F.col("place") <= top)
+    best = Window.partitionBy("lang").orderBy(*order)
     totals = seen.where("pair IS NULL AND word IS NULL").select("lang", "n")
     return (
         alone.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).join(totals, "lang")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import sys
 from collections import Counter
 
 import numpy as np
@@ -90,3 +91,13 @@ def test_places_are_sorted_by_all_columns(monkeypatch):
     assert sorted(order) == list(range(2000))
     rows = list(zip(*(c[order].tolist() for c in columns), strict=True))
     assert rows == sorted(rows)
+
+
+def test_words_are_numbered_without_a_call_for_each():
+    calls = []
+    sys.setprofile(lambda frame, event, arg: calls.append(event))
+    batch = phrases._Words(["en", "en", "de", "en"], [b"The cat,the\tCAT", b"..", b"  a ", b"the end " * 100_000])
+    sys.setprofile(None)
+    assert len(calls) < 2000
+    of = [(batch.langs[batch.lang[p]], bytes(batch.texts.to_pylist()[batch.words[p]])) for p in batch.places[:7]]
+    assert of == [("en", b"the"), ("en", b"cat"), ("en", b"the"), ("en", b"cat"), ("de", b"a"), ("en", b"the"), ("en", b"end")]
