@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from roastlab.operators.funnel import FUNNEL_STEPS, product_view_events, session_step_flags
 from roastlab.operators.staging import stage_web_events
 from roastlab.streaming.common import (
+    append_partitions,
     distinct_values,
     ensure_table,
     read_partitions,
@@ -53,8 +54,7 @@ def land_events(spark: SparkSession, raw_stream: DataFrame, landed_path: str, ch
             return
         landed = read_partitions(spark, landed_path, LANDED_SCHEMA, "event_date", dates)
         fresh = staged.join(landed.select("event_id"), "event_id", "left_anti")
-        fresh.select(*[f.name for f in LANDED_SCHEMA]).write.mode("append").partitionBy("event_date").parquet(
-            landed_path)
+        append_partitions(fresh.select(*[f.name for f in LANDED_SCHEMA]), landed_path, "event_date")
 
     run_until_caught_up(raw_stream, sink, checkpoint, None)
     return read_table(spark, landed_path, LANDED_SCHEMA).select(*LANDED_COLUMNS)
@@ -95,8 +95,7 @@ def daily_funnel_stream(spark: SparkSession, raw_stream: DataFrame, store_dir: s
         dates = distinct_values(fresh, "event_date")
         if not dates:
             return
-        fresh.select(*[f.name for f in SESSION_DAY_SCHEMA]).write.mode("append").partitionBy(
-            "event_date").parquet(sd_path)
+        append_partitions(fresh.select(*[f.name for f in SESSION_DAY_SCHEMA]), sd_path, "event_date")
         stored = read_partitions(spark, sd_path, SESSION_DAY_SCHEMA, "event_date", dates)
         merged = stored.groupBy("event_date", "session_id").agg(*[F.bool_or(f).alias(f) for f in flags])
         has_session = F.col("session_id").isNotNull()

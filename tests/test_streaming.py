@@ -12,7 +12,7 @@ from roastlab.operators.funnel import daily_web_sessions
 from roastlab.operators.staging import stage_customers, stage_products
 from roastlab.schemas import raw_schema
 from roastlab.sources.raw import read_raw_table
-from roastlab.streaming.common import read_raw_stream, version_path
+from roastlab.streaming.common import append_partitions, read_raw_stream, replace_partitions, version_path
 from roastlab.streaming.events import (
     VIEW_COUNT_SCHEMA,
     daily_funnel_stream,
@@ -82,3 +82,12 @@ def test_order_facts_upsert_in_any_arrival_order(spark):
     got = run()
     want = jobs.fct_orders(spark, shop).select(*FACT_COLUMNS)
     assert rows_of(got) == rows_of(want)
+
+
+def test_a_write_adds_one_file_to_each_date(spark, scratch_dir):
+    rows = spark.range(0, 600, 1, 6).selectExpr("id", "date_add(date'2024-01-01', cast(id % 3 as int)) day")
+    append_partitions(rows, f"{scratch_dir}/days", "day")
+    assert len(spark.read.parquet(f"{scratch_dir}/days").inputFiles()) == 3
+    replace_partitions(rows, f"{scratch_dir}/days", "day")
+    stored = spark.read.parquet(f"{scratch_dir}/days")
+    assert len(stored.inputFiles()) == 3 and stored.count() == 600
