@@ -51,14 +51,21 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str, order: list[str] | None = None) -> int:
     """Write ``df`` as one UTF-8 CSV file with a header, and return the number of its data rows.
 
-    Many tasks sort the rows by the ``order`` columns and turn them into text;
-    one task only puts the finished lines together, spilling to disk what does
-    not fit in memory. The file takes its name when it is complete, replacing
-    an earlier one in the same step.
+    Many tasks sort the rows by the ``order`` columns, turn them into text and,
+    in a folder of a file system that all executors mount, each write their
+    lines to their own place in the file. Other storage can't be written at a
+    place, so there one task puts the finished lines together. The file takes
+    its name when it is complete, replacing an earlier one in the same step.
     """
     spark, count = df.sparkSession, Observation()
     line = F.to_csv(F.struct(*df.columns), CSV_WRITE_OPTIONS).alias("line")
     lines = (df.orderBy(*order) if order else df).select(F.monotonically_increasing_id().alias("place"), line)
+    if files.is_mounted(spark, path):
+        parts = f"{path}-{uuid.uuid4().hex}"
+        lines.select("line").observe(count, F.count(F.lit(1)).alias("lines")).write.text(parts)
+        files.join_parts(spark, parts, f"{','.join(df.columns)}\n".encode(), path)
+        files.remove_own(spark, parts)
+        return count.get["lines"]
     header = spark.createDataFrame([(-1, ",".join(df.columns))], lines.schema)
     parts = f"{path}-{uuid.uuid4().hex}"
     whole = lines.union(header).repartition(1).sortWithinPartitions("place").select("line")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +36,42 @@ def only_part(spark: SparkSession, folder: str) -> str:
     return part.getPath().toString()
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is in a file system that tasks open as their own."""
+    return _open(spark, path)[0].toUri().getScheme() == "file"
+
+
+def _copy_to_place(piece: tuple[str, str, int]) -> None:
+    source, target, place = piece
+    with open(source, "rb") as lines, open(target, "r+b") as whole:
+        whole.seek(place)
+        shutil.copyfileobj(lines, whole, 1 << 20)
+
+
+def join_parts(spark: SparkSession, folder: str, header: bytes, target: str) -> None:
+    """Make one file of a header and the part files in a mounted ``folder``, in their order.
+
+    One task per part copies it to its place. ``target`` is replaced at the end.
+    """
+    pattern, system = _open(spark, f"{folder}/part-*")
+    joined, _ = _open(spark, f"{folder}/_joined")
+    whole, place, pieces = joined.toUri().getPath(), len(header), []
+    for part in sorted(system.globStatus(pattern), key=lambda part: part.getPath().getName()):
+        pieces.append((part.getPath().toUri().getPath(), whole, place))
+        place += part.getLen()
+    with open(whole, "wb") as file:
+        file.write(header)
+        file.truncate(place)
+    if pieces:
+        spark.sparkContext.parallelize(pieces, len(pieces)).foreach(_copy_to_place)
+    folder_of_target, name = os.path.split(_open(spark, target)[0].toUri().getPath())
+    if os.path.exists(os.path.join(folder_of_target, f".{name}.crc")):
+        # Hadoop kept a checksum of an earlier file; an empty one, which it passes over, moves to its place
+        with open(os.path.join(os.path.dirname(whole), "._joined.crc"), "wb"):
+            pass
+    replace_file(spark, joined.toString(), target)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Replace a small text file as a whole."""
     place, system = _open(spark, f"{path}.new")

@@ -9,6 +9,7 @@ import tempfile
 
 import pytest
 
+from roastlab.sources import files
 from roastlab.sources.csv import read_csv, write_csv
 
 SCHEMA = "a string, b string, c string"
@@ -75,3 +76,14 @@ def test_only_a_header(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="roastlab-csv-"), "empty.csv")
     assert write_csv(spark.createDataFrame([], SCHEMA), path) == 0
     assert read_csv(spark, path, SCHEMA).collect() == []
+
+
+def test_one_file_is_written_by_many_tasks(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="roastlab-csv-"), "table.csv")
+    files.write_text(spark, path, "earlier")  # with a checksum beside it
+    monkeypatch.setattr(files, "only_part", None)  # what a single task wrote
+    rows = spark.range(0, 1000, 1, 5).selectExpr("cast(id as string) a", "'x,y' b", "cast(null as string) c")
+    assert write_csv(rows, path) == 1000
+    with open(path) as f:
+        assert f.read() == "a,b,c\n" + "".join(f'{k},"x,y",\n' for k in range(1000))
+    assert read_csv(spark, path, SCHEMA).count() == 1000
