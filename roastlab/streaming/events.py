@@ -36,6 +36,12 @@ LANDED_SCHEMA = T.StructType([
 ])
 
 
+def one_per_event(events: DataFrame) -> DataFrame:
+    """One row per event_id. Copies are rare, so looking for them before the
+    shuffle too would only sort every event twice."""
+    return events.repartition("event_id").dropDuplicates(["event_id"])
+
+
 def land_events(spark: SparkSession, raw_stream: DataFrame, landed_path: str, checkpoint: str) -> DataFrame:
     """Land the raw click stream into a staged events table, one row per event_id.
 
@@ -48,10 +54,11 @@ def land_events(spark: SparkSession, raw_stream: DataFrame, landed_path: str, ch
     ensure_table(spark, landed_path, LANDED_SCHEMA, "event_date")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        staged = stage_web_events(batch).dropDuplicates(["event_id"])
-        dates = distinct_values(staged, "event_date")
+        arrived = stage_web_events(batch)
+        dates = distinct_values(arrived, "event_date")
         if not dates:
             return
+        staged = one_per_event(arrived)
         landed = read_partitions(spark, landed_path, LANDED_SCHEMA, "event_date", dates)
         fresh = staged.join(landed.select("event_id"), "event_id", "left_anti")
         append_partitions(fresh.select(*[f.name for f in LANDED_SCHEMA]), landed_path, "event_date")

@@ -4,9 +4,14 @@ columns at the scan, and plan distinct-session counts without Expand."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from roastlab import jobs
+from roastlab.operators.staging import stage_web_events
+from roastlab.schemas import raw_schema
+from roastlab.streaming.events import one_per_event
 
 BATCH_JOBS = [
     "stage_web_events", "order_line_items", "order_totals", "customer_order_sequence", "fct_orders",
@@ -65,3 +70,9 @@ def test_lines_and_headers_are_shuffled_once_each(spark, sf0001):
 
 def test_ordered_funnel_scans_events_once_per_step(spark, sf0001):
     assert physical_plan(jobs.ordered_funnel(spark, sf0001)).count("FileScan parquet") == 5
+
+
+def test_event_copies_are_dropped_with_one_sort(spark):
+    events = spark.createDataFrame([("E1", "2025-03-01 09:00:00", *[None] * 6)], raw_schema("web_events"))
+    plan = physical_plan(one_per_event(stage_web_events(events)))
+    assert len(re.findall(r"[- ]Sort \[", plan)) == 1
