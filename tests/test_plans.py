@@ -72,6 +72,21 @@ def test_ordered_funnel_scans_events_once_per_step(spark, sf0001):
     assert physical_plan(jobs.ordered_funnel(spark, sf0001)).count("FileScan parquet") == 5
 
 
+def shares(spark, query, sf_dir: str, split: str) -> int:
+    """The number of tasks that the events are dealt to when files are read in splits of this size."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        return int(re.search(r"Exchange hashpartitioning\([^\n]*?, (\d+)\), REPARTITION_BY_NUM", physical_plan(query(spark, sf_dir)))[1])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("name", ["session_day_funnel"])
+def test_events_are_dealt_to_more_tasks_as_their_files_grow(spark, sf0001, name):
+    query = getattr(jobs, name)
+    assert shares(spark, query, sf0001, "16k") >= 2 * shares(spark, query, sf0001, "128m")
+
+
 def test_event_copies_are_dropped_with_one_sort(spark):
     events = spark.createDataFrame([("E1", "2025-03-01 09:00:00", *[None] * 6)], raw_schema("web_events"))
     plan = physical_plan(one_per_event(stage_web_events(events)))
