@@ -81,7 +81,7 @@ def shares(spark, query, sf_dir: str, split: str) -> int:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-@pytest.mark.parametrize("name", ["session_day_funnel"])
+@pytest.mark.parametrize("name", ["session_day_funnel", "ordered_funnel"])
 def test_events_are_dealt_to_more_tasks_as_their_files_grow(spark, sf0001, name):
     query = getattr(jobs, name)
     assert shares(spark, query, sf0001, "16k") >= 2 * shares(spark, query, sf0001, "128m")
