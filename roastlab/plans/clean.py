@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roastlab.operators import orders, quality, staging
 from roastlab.operators.audits import FORMS, TYPED_COLUMNS, in_form
 from roastlab.schemas import RAW_COLUMNS
+from roastlab.session import side_by_side
 from roastlab.sources.raw import RawTables
 
 # Columns whose values may not be below zero.
@@ -60,6 +61,10 @@ class _Split:
         schema = ", ".join(f"{c} string" for c in RAW_COLUMNS[table])
         return self.spark.read.schema(f"{schema}, copies long, outcome string").parquet(path)
 
+    def store_all(self, step: str, rows: dict[str, DataFrame], tables: list[str]) -> None:
+        """Store these tables at the same time, and go on from the stored rows."""
+        side_by_side(self.spark, lambda table: rows.update({table: self.store(step, table, rows[table])}), tables)
+
 
 def _kept(df: DataFrame) -> DataFrame:
     return df.where(F.col("outcome") == KEPT)
@@ -76,33 +81,39 @@ def clean_raw_sources(raw: RawTables, target_dir: str, work_dir: str) -> DataFra
     """
     spark = next(iter(raw.values())).sparkSession
     split = _Split(spark, work_dir)
+    # A table is stored again only where its outcomes were judged further.
     rows = {
-        table: split.store("own", table, df.groupBy(*df.columns).agg(F.count("*").alias("copies")).withColumn("outcome", _own_outcome(table)))
+        table: df.groupBy(*df.columns).agg(F.count("*").alias("copies")).withColumn("outcome", _own_outcome(table))
         for table, df in raw.items()
     }
+    split.store_all("own", rows, ["shop_customers", "shop_products", "marketing_spend", "web_events"])
     customers, products = _kept(rows["shop_customers"]), _kept(rows["shop_products"])
     rows["stock_snapshots"] = _known(rows["stock_snapshots"], "product_id", products)
-    heads = split.store("parents", "shop_orders", _known(rows["shop_orders"], "customer_id", customers))
-    lines = split.store("parents", "order_lines", _known(rows["order_lines"], "product_id", products))
+    rows["shop_orders"] = _known(rows["shop_orders"], "customer_id", customers)
+    rows["order_lines"] = _known(rows["order_lines"], "product_id", products)
+    split.store_all("parents", rows, ["stock_snapshots", "shop_orders", "order_lines"])
+    heads, lines = rows["shop_orders"], rows["order_lines"]
 
     priced = orders.priced_lines(staging.stage_order_items(_kept(lines)), staging.stage_products(products))
     totals = orders.order_totals(priced, staging.stage_orders(_kept(heads)))
     impossible = quality.check_order_revenue(totals).select("order_id").distinct().withColumn("impossible", F.lit(True))
     rows["shop_orders"] = split.store("revenue", "shop_orders", heads.join(impossible, "order_id", "left").withColumn(
         "outcome", F.when((F.col("outcome") == KEPT) & F.col("impossible"), "impossible_revenue").otherwise(F.col("outcome"))))
-    rows["order_lines"] = _known(lines, "order_id", _kept(rows["shop_orders"]))
+    rows["order_lines"] = split.store("orders", "order_lines", _known(lines, "order_id", _kept(rows["shop_orders"])))
+
+    counts = {}
 
-    counts = []
-    for table, judged in rows.items():
-        judged = split.store("judged", table, judged)
+    def deliver(table: str) -> None:
+        judged, columns = rows[table], RAW_COLUMNS[table]
         kept, aside = (f"{target_dir.rstrip('/')}/{part}" for part in (f"kept/{table}.parquet", f"set_aside/{table}"))
-        columns = RAW_COLUMNS[table]
         _kept(judged).select(*columns).write.mode("overwrite").parquet(kept)
         judged.where(F.col("outcome") != KEPT).select(*columns, "outcome", F.lit(1).cast("long").alias("copies")).unionByName(
             judged.where("copies > 1").select(*columns, F.lit("repeat").alias("outcome"), (F.col("copies") - 1).alias("copies"))
         ).write.mode("overwrite").parquet(aside)
         stored = spark.read.schema(raw[table].schema).parquet(kept).select(F.lit(KEPT).alias("outcome"), F.lit(1).cast("long").alias("copies"))
         apart = spark.read.schema(judged.select("outcome", "copies").schema).parquet(aside)
-        counts.append(stored.unionByName(apart).groupBy("outcome").agg(F.sum("copies").alias("rows")).select(
-            F.lit(table).alias("table_name"), "outcome", "rows"))
-    return reduce(DataFrame.unionByName, counts)
+        counts[table] = stored.unionByName(apart).groupBy("outcome").agg(F.sum("copies").alias("rows")).select(
+            F.lit(table).alias("table_name"), "outcome", "rows")
+
+    side_by_side(spark, deliver, list(rows))
+    return reduce(DataFrame.unionByName, (counts[table] for table in rows))

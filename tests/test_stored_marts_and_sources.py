@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from roastlab import jobs
@@ -42,6 +43,12 @@ def test_cleaning_gives_every_row_one_outcome(spark, scratch_dir):
     assert {(r.order_item_id, r.outcome) for r in aside.collect()} >= {("L01", "repeat"), ("L21", "bad_type"), ("L23", "unknown_parent")}
 
 
+def test_rows_judged_by_their_own_values_are_stored_once_on_the_way(spark, scratch_dir):
+    clean.clean_raw_sources(read_raw_tables(spark, write_shop(spark)), scratch_dir, f"{scratch_dir}/work")
+    for table in ("shop_customers", "shop_products", "marketing_spend", "web_events"):
+        assert len(glob.glob(f"{scratch_dir}/work/*/{table}")) == 1
+
+
 def test_cleaned_sources_pass_every_check(spark, sf0001, scratch_dir):
     raw = read_raw_tables(spark, sf0001)
     clean.clean_raw_sources(raw, scratch_dir, f"{scratch_dir}/work")
