@@ -46,6 +46,13 @@ def test_only_trusted_marts_are_replaced(spark, scratch_dir, bad_night):
             assert after[name] == expected, name
 
 
+def test_each_mart_is_stored_once(spark, scratch_dir, monkeypatch):
+    materialize, apart = ShopModels.materialize, []
+    monkeypatch.setattr(ShopModels, "materialize", lambda self, names, folder: apart.extend(names) or materialize(self, names, folder))
+    jobs.store_marts(spark, write_shop(spark, clean_tables()), scratch_dir)
+    assert apart and not set(apart) & set(MART_NAMES)
+
+
 def test_a_stop_before_the_switch_leaves_the_earlier_rows(spark, scratch_dir, bad_night, monkeypatch):
     warehouse = jobs.store_marts(spark, write_shop(spark, clean_tables()), scratch_dir)
     before = served(warehouse)
